@@ -560,3 +560,22 @@ SELECT t.id, t.title,
 FROM title t LEFT JOIN d ON d.movie_id = t.id
 GROUP BY t.id, t.title
 """
+
+
+def headerless_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write ``title`` as headerless CSV to a new folder and read it back by position.
+
+    The read binds the twelve columns by position to the declared schema and
+    is permissive: a field that does not parse becomes null, missing trailing
+    fields are null and extra ones are dropped. Returns the rows read.
+    """
+    from spindle.session import run_dir
+    from spindle.sources.delimited import read_csv, write_csv
+    from spindle.sources.schemas import TITLE
+
+    path = f"{run_dir(spark, 'headerless_csv_roundtrip')}/title"
+    write_csv(_t(spark, data_dir, "title"), path, header=False)
+    return read_csv(spark, path, TITLE, header=False, strict=False)
+
+
+HEADERLESS_CSV_ROUNDTRIP_SQL = "SELECT * FROM title"
