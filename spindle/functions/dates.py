@@ -69,10 +69,10 @@ def count_file_hour(file: Column | str) -> Column:
     file = col_of(file)
     m = r"\Aviews-([0-9]{4})([0-9]{2})([0-9]{2})-([0-9]{2})0000\z"
     ok = file.rlike(m)
-    y = F.regexp_extract(file, m, 1).cast("int")
-    mo = F.regexp_extract(file, m, 2).cast("int")
-    d = F.regexp_extract(file, m, 3).cast("int")
-    h = F.regexp_extract(file, m, 4).cast("int")
+    y = F.regexp_extract(file, m, 1).try_cast("int")
+    mo = F.regexp_extract(file, m, 2).try_cast("int")
+    d = F.regexp_extract(file, m, 3).try_cast("int")
+    h = F.regexp_extract(file, m, 4).try_cast("int")
     real_day = valid_date(y, mo, d).isNotNull()
     return F.when(
         ok & real_day & (h <= 23),
