@@ -22,6 +22,21 @@ def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
+_SIMPLE_TYPES = {
+    "string": StringType(), "int": IntegerType(), "bigint": LongType(), "long": LongType(),
+    "double": DoubleType(), "timestamp": TimestampType(),
+}
+
+
+def simple_schema(ddl: str) -> StructType:
+    """Schema from ``"name type, ..."`` with flat types; needs no Spark session."""
+    fields = []
+    for part in ddl.split(","):
+        name, dtype = part.split()
+        fields.append(StructField(name, _SIMPLE_TYPES[dtype.lower()], True))
+    return StructType(fields)
+
+
 S, I, L, D, TS = StringType(), IntegerType(), LongType(), DoubleType(), TimestampType()
 
 TITLE = _schema(
