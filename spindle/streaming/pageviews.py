@@ -22,7 +22,7 @@ from spindle.sources.schemas import simple_schema
 
 from spindle.functions.dates import count_file_hour
 from spindle.functions.parsing import key_prefix
-from spindle.plans.pageviews import bad_count_lines, good_count_lines
+from spindle.plans.pageviews import bad_count_lines, good_count_lines, judge_count_lines
 from spindle.streaming.common import batch_writer, read_appended, start
 from spindle.streaming.totals import read_totals, start_running_totals
 
@@ -88,21 +88,27 @@ def start_hourly_views(lines: DataFrame, out_dir: str, checkpoint: str, salt_buc
 
     The stream must arrive in ``arrived_at`` order. The event-time clock is
     the newest arrival minus ``WATERMARK_DELAY``; an hour's state is emitted
-    and dropped once the clock passes the hour's close, and no on-time line
-    can arrive after that. Each (hour, prefix) is split into
+    and dropped in the first micro-batch that runs after the clock has
+    passed the hour's close; no on-time line can arrive after that. A
+    processing-time trigger runs such batches even when no data arrives. Each (hour, prefix) is split into
     ``salt_buckets`` states by a hash of the page, so an hour of a very busy
     prefix is spread over several tasks; ``read_hourly_views`` adds the
     final partial rows up. Late lines are counted per hour by a second query.
     """
     clocked = lines.withWatermark("arrived_at", WATERMARK_DELAY)
-    good = good_count_lines(clocked.select("file", "line", "arrived_at"))
-    timed = good.select(
+    judged = judge_count_lines(clocked.select("file", "line", "arrived_at")).select(
         count_file_hour("file").alias("hour"),
         key_prefix("project").alias("prefix"),
         "page",
         "views",
         "arrived_at",
-    ).where(F.col("hour").isNotNull())
+        "good",
+    )
+    # One predicate that also reads the arrival time: the optimizer keeps it
+    # above the watermark, so every received line, malformed or not,
+    # advances the event-time clock.
+    counted = F.when(F.col("arrived_at").isNotNull(), F.col("good") & F.col("hour").isNotNull())
+    timed = judged.where(F.coalesce(counted, F.lit(False)))
     close = F.col("hour") + F.expr(f"INTERVAL {CLOSE_AFTER_HOURS} HOURS")
     on_time = timed.where(F.col("arrived_at") <= close).select(
         F.unix_millis("hour").alias("hour_ms"),
