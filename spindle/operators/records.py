@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +20,8 @@ class RecordKind:
 
     name: str
     arity: int
-    valid: object  # Callable[[Column], Column]
-    columns: object  # Callable[[Column], list[Column]]
+    valid: Callable[[Column], Column]
+    columns: Callable[[Column], list[Column]]
 
 
 def route_by_arity(lines: DataFrame, line_col: str, sep: str, kinds: list[RecordKind],

@@ -41,3 +41,34 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/spindle/{job}/{uuid.uuid4().hex}"
+
+
+# Settings for running these jobs on a large cluster. The library never
+# changes the caller's session; apply these when building it.
+# - Adaptive execution re-plans joins from real sizes (broadcasting only what
+#   turns out small), coalesces small shuffle partitions and splits skewed
+#   ones, so a key holding a third of a join's rows is spread over tasks.
+# - 256 MB input splits and shuffle targets keep tasks well inside executor
+#   memory; the initial shuffle width should be sized to the data (about
+#   input bytes / 256 MB) and is coalesced at run time.
+# - RocksDB keeps streaming state on local disk rather than on the JVM heap.
+SCALE_SETTINGS: dict[str, str] = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def with_scale_settings(builder: SparkSession.Builder, shuffle_partitions: int | None = None) -> SparkSession.Builder:
+    """Apply ``SCALE_SETTINGS`` (and a shuffle width, if given) to a session builder."""
+    for key, value in SCALE_SETTINGS.items():
+        builder = builder.config(key, value)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder
