@@ -65,24 +65,42 @@ def read_views_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _hourly_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (hour, prefix, salt): add up views and lines; emit once the hour has closed."""
-    hour_ms, prefix, salt = key
+    """Per (hour, salt): add up views and lines per prefix; emit them once the hour has closed.
+
+    The state holds three parallel arrays (prefixes, view totals, line
+    counts), so one call handles every prefix of the hour and salt.
+    """
+    hour_ms, salt = key
     if state.hasTimedOut:
-        total, n = state.get
+        prefixes, totals, counts = state.get
         state.remove()
         yield pd.DataFrame(
-            {"hour_ms": [hour_ms], "prefix": [prefix], "salt": [salt], "total_views": [total], "n_lines": [n]}
+            {
+                "hour_ms": [hour_ms] * len(prefixes),
+                "prefix": list(prefixes),
+                "salt": [salt] * len(prefixes),
+                "total_views": list(totals),
+                "n_lines": list(counts),
+            }
         )
         return
-    total, n = state.get if state.exists else (0, 0)
+    if state.exists:
+        prefixes, totals, counts = state.get
+        acc = {p: [int(t), int(n)] for p, t, n in zip(prefixes, totals, counts)}
+    else:
+        acc = {}
     for pdf in batches:
-        total += int(pdf["views"].sum())
-        n += len(pdf)
-    state.update((total, n))
+        grouped = pdf.groupby("prefix", sort=False)["views"].agg(["sum", "count"])
+        for prefix, (total, n) in zip(grouped.index, grouped.itertuples(index=False)):
+            current = acc.setdefault(prefix, [0, 0])
+            current[0] += int(total)
+            current[1] += int(n)
+    names = sorted(acc)
+    state.update((names, [acc[p][0] for p in names], [acc[p][1] for p in names]))
     state.setTimeoutTimestamp(int(hour_ms) + CLOSE_AFTER_HOURS * 3600 * 1000)
 
 
-def start_hourly_views(lines: DataFrame, out_dir: str, checkpoint: str, salt_buckets: int = 8,
+def start_hourly_views(lines: DataFrame, out_dir: str, checkpoint: str, salt_buckets: int = 4,
                        trigger: dict | None = None) -> list[StreamingQuery]:
     """Hourly views per prefix, each (hour, prefix) emitted once when final.
 
@@ -90,10 +108,14 @@ def start_hourly_views(lines: DataFrame, out_dir: str, checkpoint: str, salt_buc
     the newest arrival minus ``WATERMARK_DELAY``; an hour's state is emitted
     and dropped in the first micro-batch that runs after the clock has
     passed the hour's close; no on-time line can arrive after that. A
-    processing-time trigger runs such batches even when no data arrives. Each (hour, prefix) is split into
-    ``salt_buckets`` states by a hash of the page, so an hour of a very busy
-    prefix is spread over several tasks; ``read_hourly_views`` adds the
-    final partial rows up. Late lines are counted per hour by a second query.
+    processing-time trigger runs such batches even when no data arrives.
+
+    State is kept per (hour, salt), where the salt is a hash of the prefix
+    and page into ``salt_buckets`` buckets: one call of the state function
+    adds up all prefixes of its share of the hour with a pandas group-by,
+    and a busy hour is spread over several tasks. ``read_hourly_views``
+    adds the final partial rows up. Late lines are counted per hour by a
+    second query.
     """
     clocked = lines.withWatermark("arrived_at", WATERMARK_DELAY)
     judged = judge_count_lines(clocked.select("file", "line", "arrived_at")).select(
@@ -113,14 +135,14 @@ def start_hourly_views(lines: DataFrame, out_dir: str, checkpoint: str, salt_buc
     on_time = timed.where(F.col("arrived_at") <= close).select(
         F.unix_millis("hour").alias("hour_ms"),
         "prefix",
-        F.pmod(F.xxhash64("page"), F.lit(salt_buckets)).cast("int").alias("salt"),
+        F.pmod(F.xxhash64("prefix", "page"), F.lit(salt_buckets)).cast("int").alias("salt"),
         "views",
         "arrived_at",  # the event-time column must reach the stateful operator
     )
-    finals = on_time.groupBy("hour_ms", "prefix", "salt").applyInPandasWithState(
+    finals = on_time.groupBy("hour_ms", "salt").applyInPandasWithState(
         _hourly_state,
         outputStructType="hour_ms long, prefix string, salt int, total_views long, n_lines long",
-        stateStructType="total long, n long",
+        stateStructType="prefixes array<string>, totals array<long>, counts array<long>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
