@@ -62,19 +62,12 @@ def split_release_value(value: Column | str) -> dict[str, Column]:
 def count_file_hour(file: Column | str) -> Column:
     """The UTC hour named by a count file ``views-YYYYMMDD-HH0000``.
 
-    Null when the name does not follow the pattern or names no real hour.
-    Built with an explicit UTC zone so the instant does not depend on the
-    session time zone.
+    Null when the name does not follow the pattern or names no real hour
+    (31 February, hour 24, year 0). The text is parsed with an explicit
+    ``+0000`` offset, so the instant does not depend on the session time
+    zone, and strict parsing rejects impossible dates.
     """
     file = col_of(file)
-    m = r"\Aviews-([0-9]{4})([0-9]{2})([0-9]{2})-([0-9]{2})0000\z"
-    ok = file.rlike(m)
-    y = F.regexp_extract(file, m, 1).try_cast("int")
-    mo = F.regexp_extract(file, m, 2).try_cast("int")
-    d = F.regexp_extract(file, m, 3).try_cast("int")
-    h = F.regexp_extract(file, m, 4).try_cast("int")
-    real_day = valid_date(y, mo, d).isNotNull()
-    return F.when(
-        ok & real_day & (h <= 23),
-        F.make_timestamp(y, mo, d, h, F.lit(0), F.lit(0), F.lit("UTC")),
-    )
+    ok = file.rlike(r"\Aviews-[0-9]{8}-[0-9]{2}0000\z") & (F.substring(file, 7, 4) != "0000")
+    stamp = F.try_to_timestamp(F.concat(F.substring(file, 7, 11), F.lit(" +0000")), F.lit("yyyyMMdd-HH Z"))
+    return F.when(ok, stamp)

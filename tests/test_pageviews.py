@@ -54,11 +54,14 @@ def test_line_judgement_rules(spark):
 def test_file_hours(spark):
     from spindle.functions.dates import count_file_hour
 
-    names = ["views-20160101-230000", "views-20160230-010000", "views-20160101-240000", "other", "views-20160101-0100"]
+    names = [
+        "views-20160101-230000", "views-20160230-010000", "views-20160101-240000", "other", "views-20160101-0100",
+        "views-20150229-050000", "views-00000101-000000", "views-20160101-230000x",
+    ]
     df = spark.createDataFrame([(n,) for n in names], "file string")
     hours = [r.h for r in df.select(count_file_hour("file").alias("h")).collect()]
     assert str(hours[0]) == "2016-01-01 23:00:00"
-    assert hours[1:] == [None, None, None, None]
+    assert hours[1:] == [None] * 7
 
 
 def test_prefix_totals_add_up(spark, small_dir):
