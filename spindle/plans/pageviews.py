@@ -24,7 +24,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "count_lines")
 
 
-def judge_count_lines(lines: DataFrame) -> DataFrame:
+def classify_count_lines(lines: DataFrame) -> DataFrame:
     """Add ``project``, ``page``, ``views`` and the flag ``good`` to raw lines.
 
     A line is good when, split on single spaces, it has at least three
@@ -50,14 +50,14 @@ def judge_count_lines(lines: DataFrame) -> DataFrame:
 
 def good_count_lines(lines: DataFrame) -> DataFrame:
     """The good lines as (file, project, page, views) plus any other input columns."""
-    judged = judge_count_lines(lines)
+    classified = classify_count_lines(lines)
     keep = [c for c in lines.columns if c != "line"]
-    return judged.where("good").select(*keep, "project", "page", "views")
+    return classified.where("good").select(*keep, "project", "page", "views")
 
 
 def bad_count_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not good, with their file and raw text."""
-    return judge_count_lines(lines).where(~F.col("good")).select("file", "line")
+    return classify_count_lines(lines).where(~F.col("good")).select("file", "line")
 
 
 def parse_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,10 +68,10 @@ def parse_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     Good and quarantined lines together are exactly the input.
     """
     path = f"{run_dir(spark, 'parse_count_lines')}/count_lines"
-    judged = judge_count_lines(_lines(spark, data_dir).select("file", "line"))
+    classified = classify_count_lines(_lines(spark, data_dir).select("file", "line"))
     # One scan, one write: good rows go to status=good and keep only typed
     # fields; malformed ones go to status=quarantine with their raw text.
-    judged.select(
+    classified.select(
         "file",
         F.when(~F.col("good"), F.col("line")).alias("line"),
         F.when(F.col("good"), F.col("project")).alias("project"),

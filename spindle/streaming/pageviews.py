@@ -22,7 +22,7 @@ from spindle.sources.schemas import simple_schema
 
 from spindle.functions.dates import count_file_hour
 from spindle.functions.parsing import key_prefix
-from spindle.plans.pageviews import bad_count_lines, good_count_lines, judge_count_lines
+from spindle.plans.pageviews import bad_count_lines, good_count_lines, classify_count_lines
 from spindle.streaming.common import batch_writer, read_appended, start
 from spindle.streaming.totals import read_totals, start_running_totals
 
@@ -118,7 +118,7 @@ def start_hourly_views(lines: DataFrame, out_dir: str, checkpoint: str, salt_buc
     second query.
     """
     clocked = lines.withWatermark("arrived_at", WATERMARK_DELAY)
-    judged = judge_count_lines(clocked.select("file", "line", "arrived_at")).select(
+    classified = classify_count_lines(clocked.select("file", "line", "arrived_at")).select(
         count_file_hour("file").alias("hour"),
         key_prefix("project").alias("prefix"),
         "page",
@@ -130,7 +130,7 @@ def start_hourly_views(lines: DataFrame, out_dir: str, checkpoint: str, salt_buc
     # above the watermark, so every received line, malformed or not,
     # advances the event-time clock.
     counted = F.when(F.col("arrived_at").isNotNull(), F.col("good") & F.col("hour").isNotNull())
-    timed = judged.where(F.coalesce(counted, F.lit(False)))
+    timed = classified.where(F.coalesce(counted, F.lit(False)))
     close = F.col("hour") + F.expr(f"INTERVAL {CLOSE_AFTER_HOURS} HOURS")
     on_time = timed.where(F.col("arrived_at") <= close).select(
         F.unix_millis("hour").alias("hour_ms"),

@@ -46,7 +46,7 @@ def test_matches_reference_sql(spark, reference_db, request, folder, job, sql):
     assert_same_rows(got, reference_db.rows(data_dir, sql))
 
 
-def test_sorted_outputs_are_in_contract_order(spark, small_dir):
+def test_sorted_outputs_follow_their_order(spark, small_dir):
     rows = c.roles_per_person(spark, small_dir).collect()
     keys = [(-r.n_roles, r.person_id) for r in rows]
     assert keys == sorted(keys)

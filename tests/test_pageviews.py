@@ -34,14 +34,14 @@ def test_distinct_pages_within_five_percent(spark, reference_db, odd_dir):
         assert abs(got[k] - v) <= 0.05 * v, (k, got[k], v)
 
 
-def test_line_judgement_rules(spark):
+def test_line_classification_rules(spark):
     # Made-up count lines, one per rule.
     lines = [
         "en Page 3 24151", "en.d Page 12x 1", "en Page", "", "en  Page 3", "en Page 3 ",
         "EN Page 7", " en Page 3", "en Page 0123456789012345678 1", "commons.m A_b 5 1 extra",
     ]
     df = spark.createDataFrame([("views-20160101-000000", line) for line in lines], "file string, line string")
-    good = {r.line: (r.project, r.page, r.views) for r in p.judge_count_lines(df).where("good").collect()}
+    good = {r.line: (r.project, r.page, r.views) for r in p.classify_count_lines(df).where("good").collect()}
     assert good == {
         "en Page 3 24151": ("en", "Page", 3),
         "en Page 3 ": ("en", "Page", 3),

@@ -53,6 +53,8 @@ def test_top_pages_limit_rows_before_the_shuffle(spark, small_dir):
 
 
 def test_filters_and_pruning_reach_the_scan(spark, small_dir):
+    # Cached catalogue tables would be read from memory instead of Parquet.
+    spark.catalog.clearCache()
     text = plan_text(catalog.roles_per_kind_after_year(spark, small_dir))
     assert "GreaterThan(production_year,2010)" in text
     assert "ReadSchema: struct<movie_id:bigint>" in text
@@ -61,6 +63,7 @@ def test_filters_and_pruning_reach_the_scan(spark, small_dir):
 
 
 def test_aggregations_combine_before_shuffling(spark, small_dir):
+    spark.catalog.clearCache()
     text = plan_text(catalog.roles_per_person(spark, small_dir))
     assert "partial_count" in text
     text = plan_text(catalog.roles_per_kind_after_year(spark, small_dir))
