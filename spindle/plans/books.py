@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spindle.functions.parsing import strict_int
 from spindle.operators.cube import data_cube
-from spindle.operators.frequency import count_by_key, order_by_count, top_k
+from spindle.operators.frequency import count_by_key, order_by_count, summarize_counts, top_k
 from spindle.session import run_dir
 from spindle.sources.schemas import BOOK_TABLES
 from spindle.sources.tables import read_table
@@ -145,6 +145,23 @@ def rated_from_country(books: DataFrame, ratings: DataFrame, readers: DataFrame,
     )
 
 
+def ratings_per_reader_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, min and max of ratings per reader.
+
+    Every ratings row counts, repeats and unknown readers included; one row
+    of typed values, the deviation null for a single reader.
+    """
+    counts = count_by_key(_t(spark, data_dir, "ratings").select("userid"), "userid", "n_ratings")
+    return summarize_counts(counts, "n_ratings")
+
+
+RATINGS_PER_READER_SUMMARY_SQL = """
+WITH c AS (SELECT userid, count(*) AS n FROM ratings GROUP BY userid)
+SELECT count(*) AS n_groups, avg(n) AS mean_n, stddev_samp(n) AS stddev_n,
+       min(n) AS min_n, max(n) AS max_n FROM c
+"""
+
+
 def publishers_rated_from_country(spark: SparkSession, data_dir: str, country: str = COUNTRY) -> DataFrame:
     """Publishers with at least one book rated by a reader of ``country``."""
     return rated_from_country(

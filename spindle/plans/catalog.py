@@ -475,6 +475,35 @@ GROUP BY 1
 """
 
 
+def release_year_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title with a complete release date: its earliest release date and
+    the years from its production year to that release (null when the
+    production year is unknown; negative when the release comes first).
+
+    Release rows are reduced to one earliest date per title (a partial
+    aggregate) before they meet the title table.
+    """
+    parts = release_country_date_parts(spark, data_dir).where(F.col("release_date").isNotNull())
+    first = parts.groupBy("id").agg(F.min("release_date").alias("first_release"))
+    title = _t(spark, data_dir, "title").select("id", "production_year")
+    return first.join(title, "id").select(
+        "id",
+        "production_year",
+        "first_release",
+        (F.year("first_release") - F.col("production_year")).cast("int").alias("gap_years"),
+    )
+
+
+RELEASE_YEAR_GAP_SQL = """
+WITH parts AS (""" + RELEASE_COUNTRY_DATE_PARTS_SQL + """),
+first AS (SELECT id, min(release_date) AS first_release FROM parts
+          WHERE release_date IS NOT NULL GROUP BY id)
+SELECT f.id, t.production_year, f.first_release,
+       CAST(year(f.first_release) - t.production_year AS INTEGER) AS gap_years
+FROM first f JOIN title t ON t.id = f.id
+"""
+
+
 def color_info_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colour attribute rows of titles that have one, ordered by id."""
     detail = _register_detail(spark, data_dir)

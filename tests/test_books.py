@@ -19,6 +19,7 @@ CASES = [
     (b.readers_per_country, b.READERS_PER_COUNTRY_SQL),
     (b.top_country, b.TOP_COUNTRY_SQL),
     (b.top_book_year, b.TOP_BOOK_YEAR_SQL),
+    (b.ratings_per_reader_summary, b.RATINGS_PER_READER_SUMMARY_SQL),
     (b.publishers_rated_from_country, b.PUBLISHERS_RATED_FROM_COUNTRY_SQL),
     (b.publishers_never_rated_from_country, b.PUBLISHERS_NEVER_RATED_FROM_COUNTRY_SQL),
     (b.mean_rater_age_per_book, b.MEAN_RATER_AGE_PER_BOOK_SQL),

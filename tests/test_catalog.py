@@ -32,6 +32,7 @@ CASES = [
     (c.release_date_values, c.RELEASE_DATE_VALUES_SQL),
     (c.release_country_date_parts, c.RELEASE_COUNTRY_DATE_PARTS_SQL),
     (c.titles_per_release_country, c.TITLES_PER_RELEASE_COUNTRY_SQL),
+    (c.release_year_gap, c.RELEASE_YEAR_GAP_SQL),
     (c.color_info_titles, c.COLOR_INFO_TITLES_SQL),
     (c.titles_with_optional_color, c.TITLES_WITH_OPTIONAL_COLOR_SQL),
     (c.title_attribute_columns, c.TITLE_ATTRIBUTE_COLUMNS_SQL),
