@@ -41,16 +41,17 @@ def malformed_ages(readers: DataFrame) -> DataFrame:
     ).select("userid", F.col("age").alias("raw_age"))
 
 
-def load_book_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_book_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the three book tables, typing reader ages and setting bad ones aside.
 
     Malformed age texts are written to a quarantine table (below the shared
     folder) together with the reader id; those readers stay in the result
     with a null age. The typed readers, books and ratings are registered as
-    views ``readers``, ``books`` and ``ratings``.
+    views ``readers``, ``books`` and ``ratings``. ``out_dir`` (a new folder)
+    receives the quarantine; by default a fresh folder below the shared one.
     """
     readers = _t(spark, data_dir, "readers")
-    quarantine = f"{run_dir(spark, 'load_book_tables')}/reader_age_quarantine"
+    quarantine = f"{out_dir or run_dir(spark, 'load_book_tables')}/reader_age_quarantine"
     malformed_ages(readers).write.parquet(quarantine)
     typed = typed_readers(readers)
     typed.createOrReplaceTempView("readers")
@@ -291,7 +292,7 @@ GROUP BY CUBE (u.country, b.year)
 """
 
 
-def header_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def header_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the three book tables as CSV with a header and read them back strictly.
 
     Each table goes to its own new folder; the read binds the header to the
@@ -302,7 +303,7 @@ def header_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     from spindle.sources.delimited import multiset_difference_count, read_csv, write_csv
     from spindle.sources.schemas import TABLES
 
-    base = run_dir(spark, "header_csv_roundtrip")
+    base = out_dir or run_dir(spark, "header_csv_roundtrip")
     result = None
     for name in BOOK_TABLES:
         source = _t(spark, data_dir, name)

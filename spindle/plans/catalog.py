@@ -591,7 +591,7 @@ GROUP BY t.id, t.title
 """
 
 
-def headerless_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def headerless_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write ``title`` as headerless CSV to a new folder and read it back by position.
 
     The read binds the twelve columns by position to the declared schema and
@@ -602,7 +602,7 @@ def headerless_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     from spindle.sources.delimited import read_csv, write_csv
     from spindle.sources.schemas import TITLE
 
-    path = f"{run_dir(spark, 'headerless_csv_roundtrip')}/title"
+    path = f"{out_dir or run_dir(spark, 'headerless_csv_roundtrip')}/title"
     write_csv(_t(spark, data_dir, "title"), path, header=False)
     return read_csv(spark, path, TITLE, header=False, strict=False)
 

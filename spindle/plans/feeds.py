@@ -45,13 +45,13 @@ def route_mixed_feed(lines: DataFrame) -> dict[str, DataFrame]:
     return route_by_arity(lines, "line", ",", MIXED_FEED_KINDS)
 
 
-def split_feed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_feed_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed rating records of the mixed feed.
 
     Film records and quarantined lines are written to their own tables in a
     new folder; the ratings are returned.
     """
-    base = run_dir(spark, "split_feed")
+    base = out_dir or run_dir(spark, "split_feed")
     routed = route_mixed_feed(_feed(spark, data_dir, MIXED).select("line"))
     routed["films"].write.parquet(f"{base}/films")
     routed["quarantine"].write.parquet(f"{base}/quarantine")

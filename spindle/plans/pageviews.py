@@ -60,14 +60,14 @@ def bad_count_lines(lines: DataFrame) -> DataFrame:
     return classify_count_lines(lines).where(~F.col("good")).select("file", "line")
 
 
-def parse_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_count_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse count lines into typed (file, project, page, views) rows.
 
     Malformed lines go to a quarantine table with their file and raw text;
     the typed good lines are written as a table, which is what is returned.
     Good and quarantined lines together are exactly the input.
     """
-    path = f"{run_dir(spark, 'parse_count_lines')}/count_lines"
+    path = f"{out_dir or run_dir(spark, 'parse_count_lines')}/count_lines"
     classified = classify_count_lines(_lines(spark, data_dir).select("file", "line"))
     # One scan, one write: good rows go to status=good and keep only typed
     # fields; malformed ones go to status=quarantine with their raw text.
@@ -200,9 +200,9 @@ SELECT split_part(project, '.', 1) AS prefix, count(DISTINCT page) AS n_pages FR
 """
 
 
-def text_lines_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_lines_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the raw lines as UTF-8 text files to a new folder and read them back."""
-    path = f"{run_dir(spark, 'text_lines_roundtrip')}/lines"
+    path = f"{out_dir or run_dir(spark, 'text_lines_roundtrip')}/lines"
     write_lines(_lines(spark, data_dir).select("line"), path)
     return read_lines(spark, path)
 

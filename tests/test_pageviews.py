@@ -68,3 +68,14 @@ def test_prefix_totals_add_up(spark, small_dir):
     by_key = p.views_by_key(spark, small_dir)
     by_prefix = p.views_by_prefix(spark, small_dir)
     assert by_key.agg(F.sum("total_views")).first()[0] == by_prefix.agg(F.sum("total_views")).first()[0]
+
+
+def test_quarantine_and_good_lines_partition_the_input(spark, odd_dir, tmp_path):
+    from spindle.plans.pageviews import read_parsed_count_lines
+
+    out = str(tmp_path / "parsed")
+    good = p.parse_count_lines(spark, odd_dir, out)
+    bad = read_parsed_count_lines(spark, f"{out}/count_lines", "quarantine")
+    total = spark.read.parquet(f"{odd_dir}/count_lines.parquet").count()
+    assert good.count() + bad.count() == total
+    assert bad.where("line IS NULL").count() == 0
