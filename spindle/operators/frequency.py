@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from spindle.session import reliable_checkpoint
+
 
 def count_by_key(df: DataFrame, key: str, name: str = "n") -> DataFrame:
     """One row per distinct key (null is its own group) with its row count."""
@@ -105,10 +107,7 @@ def global_positions(df: DataFrame, order: list[Column], pos: str = "pos") -> Da
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    from spindle.session import shared_dir
-
-    shared_dir(df.sparkSession)
-    sorted_rows = sorted_rows.checkpoint(eager=True)
+    sorted_rows = reliable_checkpoint(sorted_rows)
     sizes = sorted_rows.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_size"), F.min("_mid").alias("_first")
     )

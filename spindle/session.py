@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -72,3 +72,19 @@ def with_scale_settings(builder: SparkSession.Builder, shuffle_partitions: int |
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a reliable checkpoint in the shared folder and return it.
+
+    Cuts the lineage, so a lost executor recomputes from the written rows.
+    An eager checkpoint runs one job to compute the rows and another to
+    write them; keeping the rows in memory between the two avoids computing
+    them twice.
+    """
+    shared_dir(df.sparkSession)
+    kept = df.persist()
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
