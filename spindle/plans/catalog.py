@@ -40,11 +40,8 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _replace_view(spark: SparkSession, name: str, df: DataFrame, cache: bool = False) -> DataFrame:
     """Register ``df`` as temp view ``name``, dropping the cache of an older one."""
-    if spark.catalog.tableExists(name):
-        try:
-            spark.catalog.uncacheTable(name)
-        except Exception:
-            pass
+    if spark.catalog.tableExists(name) and spark.catalog.isCached(name):
+        spark.catalog.uncacheTable(name)
     df.createOrReplaceTempView(name)
     if cache:
         spark.table(name).persist(StorageLevel.MEMORY_AND_DISK)

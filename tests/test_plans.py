@@ -17,6 +17,7 @@ LAZY_JOBS = [
     catalog.roles_per_kind_after_year, catalog.roles_cube_kind_year, catalog.title_attribute_detail,
     catalog.release_country_date_parts, catalog.titles_per_release_country,
     catalog.titles_with_optional_color, catalog.title_attribute_columns,
+    catalog.release_year_gap, books.ratings_per_reader_summary,
     books.readers_in_country, books.books_rated_above_three, books.top_country,
     books.publishers_rated_from_country, books.publishers_never_rated_from_country,
     books.mean_rater_age_per_book, books.raw_age_domain_check, books.ratings_cube_country_year,
