@@ -70,11 +70,54 @@ def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}_snapshots"
+
+
+def _latest(rows: DataFrame, snaps: DataFrame | None, schema: StructType, keys: list[str]) -> DataFrame:
+    """Per key, the newest row among the newest snapshot and later batch rows."""
+    names = schema.fieldNames()
+    rows = rows.select(*names, F.col(BATCH).cast("long").alias(BATCH))
+    if snaps is not None:
+        upto = snaps.agg(F.max("upto")).first()[0]
+        base = snaps.where(F.col("upto") == upto).select(*names, F.lit(upto).cast("long").alias(BATCH))
+        rows = base.unionByName(rows.where(F.col(BATCH) > upto))
+    values = [c for c in names if c not in keys]
+    latest = rows.groupBy(*keys).agg(*[F.max_by(F.col(v), F.col(BATCH)).alias(v) for v in values])
+    return latest.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_latest(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The current result table of an update-mode sink: per key, the row of the latest batch."""
+    """The current result table of an update-mode sink: per key, the row of the latest batch.
+
+    When ``compact_latest`` has written snapshots, the newest snapshot is
+    read together with only the batch folders written after it; partition
+    pruning skips the older folders.
+    """
     rows = _read_sink(spark, path)
     if rows is None:
         return spark.createDataFrame([], schema)
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = rows.groupBy(*keys).agg(*[F.max_by(F.col(v), F.col(BATCH)).alias(v) for v in values])
-    return latest.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return _latest(rows, _read_sink(spark, _snapshots(path)), schema, keys)
+
+
+def compact_latest(spark: SparkSession, path: str, schema: StructType, keys: list[str]) -> int | None:
+    """Write the current result table of an update-mode sink as a snapshot.
+
+    The snapshot goes to ``<path>_snapshots/upto=<last batch id>``; later
+    reads start from it instead of replaying every batch folder. Safe to run
+    while the stream keeps writing: batches after ``upto`` are still read
+    from their own folders. Nothing is deleted. Returns the batch id the
+    newest snapshot covers, or None when the sink is empty.
+    """
+    rows = _read_sink(spark, path)
+    if rows is None:
+        return None
+    upto = rows.agg(F.max(BATCH)).first()[0]
+    snaps = _read_sink(spark, _snapshots(path))
+    if snaps is not None:
+        covered = snaps.agg(F.max("upto")).first()[0]
+        if covered >= upto:
+            return covered
+    current = _latest(rows.where(F.col(BATCH) <= upto), snaps, schema, keys)
+    current.write.parquet(f"{_snapshots(path)}/upto={upto}")
+    return upto

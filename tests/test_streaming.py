@@ -108,6 +108,24 @@ def test_high_ratings_counts_each_row_once(spark, tmp_path):
     assert got == {10: 3, 12: 2}
 
 
+def test_compacted_totals_read_the_same(spark, tmp_path):
+    from spindle.streaming.common import compact_latest
+    from spindle.streaming.ratings import HIGH_RATINGS_SCHEMA
+
+    landing, out, ckpt = (str(tmp_path / x) for x in ("landing", "out", "ckpt"))
+    _land(spark, landing, RATINGS, [[(1, 10, 5), (2, 11, 4)], [(3, 10, 4)]])
+    _wait(start_high_ratings_per_book(read_landing(spark, landing, RATINGS, 1), out, ckpt))
+    assert compact_latest(spark, out, HIGH_RATINGS_SCHEMA, ["bookid"]) == 1
+    assert compact_latest(spark, out, HIGH_RATINGS_SCHEMA, ["bookid"]) == 1
+    assert {r.bookid: r.n_high for r in read_high_ratings_per_book(spark, out).collect()} == {10: 2, 11: 1}
+    _land(spark, landing, RATINGS, [[(4, 11, 5), (5, 12, 5)]])
+    _wait(start_high_ratings_per_book(read_landing(spark, landing, RATINGS, 1), out, ckpt))
+    want = {10: 2, 11: 2, 12: 1}
+    assert {r.bookid: r.n_high for r in read_high_ratings_per_book(spark, out).collect()} == want
+    assert compact_latest(spark, out, HIGH_RATINGS_SCHEMA, ["bookid"]) == 2
+    assert {r.bookid: r.n_high for r in read_high_ratings_per_book(spark, out).collect()} == want
+
+
 def test_feed_routing_is_exactly_once(spark, tmp_path):
     landing, out, ckpt = (str(tmp_path / x) for x in ("landing", "out", "ckpt"))
     # Made-up feed lines of three sources.
