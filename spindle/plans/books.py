@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spindle.functions.parsing import strict_int
 from spindle.operators.cube import data_cube
 from spindle.operators.frequency import count_by_key, order_by_count, summarize_counts, top_k
+from spindle.operators.skew import heavy_keys, spread_join
 from spindle.session import run_dir
 from spindle.sources.schemas import BOOK_TABLES
 from spindle.sources.tables import read_table
@@ -205,9 +206,11 @@ def mean_rater_age_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
     rated a book twice counts twice. Ratings are first counted per (book,
     reader) so repeated rows collapse before the join with readers.
     """
-    pairs = _t(spark, data_dir, "ratings").groupBy("bookid", "userid").agg(F.count(F.lit(1)).alias("k"))
+    ratings = _t(spark, data_dir, "ratings")
+    pairs = ratings.groupBy("bookid", "userid").agg(F.count(F.lit(1)).alias("k"))
     ages = typed_readers(_t(spark, data_dir, "readers")).where(F.col("age").isNotNull()).select("userid", "age")
-    terms = pairs.join(ages, "userid")
+    # A reader with a large share of all ratings is spread over several tasks.
+    terms = spread_join(pairs, ages, "userid", heavy_keys(ratings.select("userid"), "userid"))
     per_book = terms.groupBy("bookid").agg(
         F.sum(F.col("age").cast("bigint") * F.col("k")).alias("age_sum"),
         F.sum("k").cast("bigint").alias("n_terms"),
@@ -262,16 +265,20 @@ def ratings_cube_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ratings are first reduced per (reader, book) to a row count, a rating
     sum and a count of known ratings, which keeps the joins and the cube's
-    row expansion proportional to distinct pairs rather than rating rows.
+    row expansion proportional to distinct pairs rather than rating rows;
+    the joins split heavy readers and books (see ``spread_join``).
     """
-    pairs = _t(spark, data_dir, "ratings").groupBy("userid", "bookid").agg(
+    ratings = _t(spark, data_dir, "ratings")
+    pairs = ratings.groupBy("userid", "bookid").agg(
         F.count(F.lit(1)).alias("k"),
         F.sum("rating").alias("rating_sum"),
         F.count("rating").alias("rating_n"),
     )
     readers = _t(spark, data_dir, "readers").select("userid", "country")
     books = _t(spark, data_dir, "books").select("bookid", "year")
-    joined = pairs.join(readers, "userid").join(books, "bookid")
+    # Very active readers and much-rated books are spread over several tasks.
+    by_reader = spread_join(pairs, readers, "userid", heavy_keys(ratings.select("userid"), "userid"))
+    joined = spread_join(by_reader, books, "bookid", heavy_keys(ratings.select("bookid"), "bookid"))
     cube = data_cube(
         joined,
         ["country", "year"],
