@@ -16,13 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
-
-from spindle.sources.schemas import simple_schema
 
 from spindle.functions.dates import count_file_hour
 from spindle.functions.parsing import key_prefix
-from spindle.plans.pageviews import bad_count_lines, good_count_lines, classify_count_lines
+from spindle.plans.pageviews import bad_count_lines, classify_count_lines, good_count_lines
+from spindle.sources.schemas import simple_schema
 from spindle.streaming.common import batch_writer, read_appended, start
 from spindle.streaming.totals import read_totals, start_running_totals
 

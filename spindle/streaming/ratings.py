@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from spindle.sources.schemas import simple_schema
-
 from spindle.streaming.totals import read_totals, start_running_totals
 
 HIGH_RATINGS_SCHEMA = simple_schema("bookid bigint, n_high bigint")
