@@ -94,3 +94,19 @@ def test_catalog_views_are_registered_and_cached(spark, small_dir):
     c.load_movie_catalog(spark, small_dir).collect()
     assert spark.sql("SELECT count(*) FROM Title").first()[0] == c.count_titles(spark, small_dir).first()[0]
     assert spark.catalog.isCached("cast_info")
+
+
+def test_register_caches_lazily_or_at_once(spark, tiny_dir):
+    from spindle.sources.tables import read_table, register
+
+    kinds = read_table(spark, tiny_dir, "kind_type")
+    lazy = register(spark, kinds.where("id > 2"), "kinds_lazy", cache=True)
+    assert spark.catalog.isCached("kinds_lazy")
+    eager = register(spark, kinds, "kinds_eager", cache=True, eager=True)
+    assert spark.catalog.isCached("kinds_eager")
+    # A view over a view resolves through both.
+    layered = register(spark, spark.sql("SELECT id FROM kinds_lazy WHERE id < 6"), "kinds_layered")
+    assert sorted(r.id for r in layered.collect()) == [3, 4, 5]
+    assert eager.count() == kinds.count() and lazy.count() == kinds.where("id > 2").count()
+    spark.catalog.uncacheTable("kinds_lazy")
+    spark.catalog.uncacheTable("kinds_eager")
