@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -43,8 +44,11 @@ def start(stream: DataFrame, name: str, checkpoint: str, sink: Callable[[DataFra
     ``trigger`` defaults to processing everything available and stopping,
     in several micro-batches when the source limits their size.
     """
+    # Active query names must be unique in a session; the checkpoint folder
+    # tells two runs of the same job apart.
+    unique = f"{name}_{zlib.crc32(checkpoint.encode()):08x}"
     writer = (
-        stream.writeStream.queryName(name)
+        stream.writeStream.queryName(unique)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(sink)
