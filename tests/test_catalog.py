@@ -110,3 +110,17 @@ def test_register_caches_lazily_or_at_once(spark, tiny_dir):
     assert eager.count() == kinds.count() and lazy.count() == kinds.where("id > 2").count()
     spark.catalog.uncacheTable("kinds_lazy")
     spark.catalog.uncacheTable("kinds_eager")
+
+
+def test_histogram_edge_cases(spark):
+    from spindle.operators.frequency import equal_width_histogram
+
+    same = spark.createDataFrame([(i, 4) for i in range(5)], "person_id bigint, n_roles bigint")
+    rows = equal_width_histogram(same, "n_roles", 20, "n_persons").collect()
+    assert [tuple(r) for r in rows] == [(1, 4.0, 4.0, 5)]
+    empty = spark.createDataFrame([], "person_id bigint, n_roles bigint")
+    assert equal_width_histogram(empty, "n_roles", 20, "n_persons").count() == 0
+    # The largest value falls in the last bin, a value on a boundary in the upper bin.
+    spread = spark.createDataFrame([(1, 0), (2, 10), (3, 5), (4, 20)], "person_id bigint, n_roles bigint")
+    bins = {r.bin: r.n_persons for r in equal_width_histogram(spread, "n_roles", 4, "n_persons").collect()}
+    assert bins == {1: 1, 2: 1, 3: 1, 4: 1}
