@@ -14,7 +14,7 @@ Pairs that meet are confirmed on their full sets. Groups of copies can be very
 large, so pairs within a group are not all listed: documents with equal sets
 are joined first; then each key links its members to one of them, over several
 rounds with other centres; and at last the members that are still apart are
-compared in blocks, by signature.
+compared in blocks, component against component.
 """
 
 from __future__ import annotations
@@ -24,13 +24,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from spindle.llm.components import connected_components
 from spindle.llm.tables import written
-from spindle.llm.text import id_and_text, mixed, run_hashes, word_hashes, words
+from spindle.llm.text import id_and_text, mixed, run_hashes, slices, word_hashes, words
 
 CHUNKS = 10
 CHUNK_SIZE = 6
@@ -109,21 +109,60 @@ def _sets(length: int):
     return run
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs from two blocks whose signatures are near and which no component joins yet."""
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From two blocks under a key: which document may belong to which other component, by signature.
+
+    Of two components the smaller one's documents are tried on the larger.
+    """
     for batch in batches:
-        a, b = [], []
-        for left, right in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            group = [np.array([m["component_id"] for m in side]) for side in (left, right)]
-            ids = [np.array([m["doc_id"] for m in side]) for side in (left, right)]
-            x, y = (np.frombuffer(b"".join(m["signature"] for m in side), np.uint16).reshape(-1, COMPONENTS) for side in (left, right))
+        tries = [np.zeros((0, 3), np.int64)]
+        for left, right in zip(batch.column(0), batch.column(1)):
+            (ids, own, members, x), (other_ids, other, other_members, y) = (
+                (*(side.values.field(i).to_numpy() for i in range(3)), np.frombuffer(b"".join(side.values.field(3).to_pylist()), np.uint16).reshape(-1, COMPONENTS))
+                for side in (left, right)
+            )
             for row in range(len(x)):
-                near = ((y == x[row]).sum(axis=1) >= LEAST_EQUAL) & (group[1] != group[0][row])
-                b.append(ids[1][near])
-                a.append(np.full(near.sum(), ids[0][row]))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(x) if x else [], pa.int64()) for x in (a, b)], names=["a", "b"]
-        )
+                near = np.flatnonzero(((y == x[row]).sum(axis=1) >= LEAST_EQUAL) & (other != own[row]))
+                if not len(near):
+                    continue
+                larger = (other_members[near] > members[row]) | ((other_members[near] == members[row]) & (other[near] > own[row]))
+                onto = np.unique(other[near[larger]])
+                tries.append(np.stack([np.full(len(onto), ids[row]), np.full(len(onto), own[row]), onto], axis=1))
+                from_there = near[~larger]
+                tries.append(np.stack([other_ids[from_there], other[from_there], np.full(len(from_there), own[row])], axis=1))
+        distinct = np.unique(np.concatenate(tries), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(distinct[:, i]) for i in range(3)], names=["doc_id", "own", "other"])
+
+
+def shared_counts(one: np.ndarray, elements: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """How many elements of a sorted set each of several sets has; ``holders`` is element x set."""
+    places = np.minimum(np.searchsorted(elements, one), len(elements) - 1)
+    return holders[places[elements[places] == one]].sum(axis=0, dtype=np.int64)
+
+
+def _try(percent: int):
+    """Which components are linked, from documents of one and a block of the other with their full sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = set()
+            for other, tried, block in zip(*(batch.column(i) for i in range(3))):
+                owns = tried.values.field(0).to_pylist()
+                sets = [s.values.to_numpy() for s in tried.values.field(1)]
+                members = [s.values.to_numpy() for s in block.values]
+                # Few long sets or many short ones at once: the table of holders stays within some 64 MB.
+                for part in slices(members, max(1, 64_000_000 // sum(map(len, members)))):
+                    sizes = np.array([len(m) for m in part])
+                    elements, places = np.unique(np.concatenate(part), return_inverse=True)
+                    holders = np.zeros((len(elements), len(part)), np.uint8)
+                    holders[places, np.repeat(np.arange(len(part)), sizes)] = 1
+                    for own, one in zip(owns, sets):
+                        shared = shared_counts(one, elements, holders)
+                        if (100 * shared >= percent * (len(one) + sizes - shared)).any():
+                            found.add((own, other.as_py()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * 2)], names=["a", "b"])
+
+    return run
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -140,6 +179,52 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Give linked components (two columns of ``links``) their smallest id."""
+    joined = connected_components(links.toDF("a", "b")).select(F.col("id").alias("component_id"), F.col("component_id").alias("lower"))
+    return written(
+        groups.join(joined, "component_id", "left").select("doc_id", "n", "signature", F.coalesce("lower", "component_id").alias("component_id")),
+        "groups",
+    )
+
+
+def _remaining_links(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The links between components that still meet under a key.
+
+    Blocks of a key's documents are compared by signature first. That gives
+    documents to try on other components, and each of those brings its sets
+    along once, not once for every pair.
+    """
+    sizes = groups.groupBy("component_id").agg(F.count("*").alias("members"))
+    known = members.where("size > 2").join(groups.join(sizes, "component_id").drop("n"), "doc_id")
+    apart = known.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low <> high")
+    blocks = (
+        known.join(apart, "key", "left_semi").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / BLOCK)))
+        .groupBy("key", "block").agg(F.collect_list(F.struct("doc_id", "component_id", "members", "signature")).alias("side"))
+    )
+    left, right = (blocks.select("key", F.col("block").alias(x), F.col("side").alias(f"side_{x}")) for x in "lr")
+    tries = written(
+        left.join(right, "key").where("l <= r").select("side_l", "side_r")
+        .mapInArrow(_meet, "doc_id long, own long, other long").distinct(),
+        "tries",
+    )
+
+    def in_blocks(rows: DataFrame, what: Column) -> DataFrame:
+        """Sets gathered per component, some 64 at a time."""
+        size = rows.groupBy("other").agg(F.ceil(F.count("*") / 64).alias("blocks"))
+        return (
+            rows.join(size, "other").join(sets, "doc_id")
+            .groupBy("other", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block")).agg(F.collect_list(what).alias("side"))
+        )
+
+    tried = in_blocks(tries, F.struct("own", "shingles")).select("other", F.col("side").alias("tried"))
+    targets = groups.select("doc_id", F.col("component_id").alias("other")).join(tries.select("other").distinct(), "other", "left_semi")
+    return (
+        tried.join(in_blocks(targets, F.col("shingles")).select("other", "side"), "other").select("other", "tried", "side")
+        .mapInArrow(_try(percent), "a long, b long")
+    )
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -182,45 +267,23 @@ def near_duplicates(
         "sets",
     )
     like = F.least("n", "c.n") * 100 >= F.greatest("n", "c.n") * percent
-    for number in range(CENTRE_ROUNDS + 1):
+    for number in range(CENTRE_ROUNDS):
         known = members.join(groups.select("doc_id", "n", "component_id"), "doc_id")
-        if number < CENTRE_ROUNDS:
-            order = F.xxhash64("doc_id", F.lit(number))
-            centres = (
-                known.groupBy("key")
-                .agg(F.min(F.struct(order.alias("order"), "doc_id", "n", "component_id")).alias("c"),
-                     F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-                .where("low <> high").select("key", "c")
-            )
-            pairs = (
-                known.join(centres, "key").where((F.col("component_id") != F.col("c.component_id")) & like)
-                .select(F.col("doc_id").alias("a"), F.col("c.doc_id").alias("b"))
-            )
-        else:
-            apart = (
-                known.where("size > 2").groupBy("key")
-                .agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low <> high")
-            )
-            blocks = (
-                members.join(apart, "key", "left_semi").join(groups, "doc_id")
-                .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / BLOCK)))
-                .groupBy("key", "block")
-                .agg(F.collect_list(F.struct("doc_id", "component_id", "signature")).alias("side"))
-            )
-            left, right = (blocks.select("key", F.col("block").alias(x), F.col("side").alias(f"side_{x}")) for x in "lr")
-            pairs = (
-                left.join(right, "key").where("l <= r").select("side_l", "side_r").mapInArrow(_compare, "a long, b long")
-            )
-        links = _confirmed(pairs, sets, percent)
+        centres = (
+            known.groupBy("key")
+            .agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(number)).alias("order"), "doc_id", "n", "component_id")).alias("c"),
+                 F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+            .where("low <> high").select("key", "c")
+        )
+        pairs = (
+            known.join(centres, "key").where((F.col("component_id") != F.col("c.component_id")) & like)
+            .select(F.col("doc_id").alias("a"), F.col("c.doc_id").alias("b"))
+        )
         ids = groups.select("doc_id", "component_id")
-        joined = connected_components(
-            links.join(ids.toDF("a", "ca"), "a").join(ids.toDF("b", "cb"), "b").select(F.col("ca").alias("a"), F.col("cb").alias("b"))
-        ).select(F.col("id").alias("component_id"), F.col("component_id").alias("lower"))
-        groups = written(
-            groups.join(joined, "component_id", "left")
-            .select("doc_id", "n", "signature", F.coalesce("lower", "component_id").alias("component_id")),
-            "groups",
+        groups = _merged(
+            groups, _confirmed(pairs, sets, percent).join(ids.toDF("a", "ca"), "a").join(ids.toDF("b", "cb"), "b").select("ca", "cb")
         )
+    groups = _merged(groups, _remaining_links(members, groups, sets, percent))
     known = classes.select("digest", "doc_id").join(groups.select("doc_id", "component_id"), "doc_id", "left").select(
         "digest", F.coalesce("component_id", "doc_id").alias("component_id")
     )
