@@ -1,4 +1,4 @@
-"""Data cubes: an aggregate over every subset of a set of dimensions."""
+"""Data cubes: an aggregate over every subset of a set of dimensions, over a hierarchy, or over listed subsets."""
 
 from __future__ import annotations
 
@@ -18,3 +18,20 @@ def data_cube(df: DataFrame, dims: list[str], measures: list[Column]) -> DataFra
     cube = df.cube(*dims).agg(*measures, F.grouping_id().cast("int").alias("grouping_id"))
     rest = [c for c in cube.columns if c not in dims and c != "grouping_id"]
     return cube.select(*dims, "grouping_id", *rest)
+
+
+def data_rollup(df: DataFrame, dims: list[str], measures: list[Column]) -> DataFrame:
+    """Aggregate ``measures`` along a hierarchy: by all ``dims``, without the last, and so on up to the total.
+
+    The columns are those of ``data_cube``.
+    """
+    return data_grouping_sets(df, dims, [dims[:size] for size in range(len(dims), -1, -1)], measures)
+
+
+def data_grouping_sets(df: DataFrame, dims: list[str], sets: list[list[str]], measures: list[Column]) -> DataFrame:
+    """Aggregate ``measures`` over the listed subsets of ``dims`` only; the columns are those of ``data_cube``."""
+    found = df.groupingSets([[F.col(c) for c in own] for own in sets], *[F.col(c) for c in dims]).agg(
+        *measures, F.grouping_id().cast("int").alias("grouping_id")
+    )
+    rest = [c for c in found.columns if c not in dims and c != "grouping_id"]
+    return found.select(*dims, "grouping_id", *rest)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.functions.parsing import strict_int
-from spindle.operators.cube import data_cube
+from spindle.operators.cube import data_cube, data_rollup
 from spindle.operators.frequency import count_by_key, order_by_count, summarize_counts, top_k
 from spindle.operators.skew import heavy_keys, spread_join
 from spindle.session import run_dir
@@ -332,3 +332,31 @@ SELECT 'readers' AS table_name, count(*) AS row_count FROM readers
 UNION ALL SELECT 'books', count(*) FROM books
 UNION ALL SELECT 'ratings', count(*) FROM ratings
 """
+
+
+def ratings_rollup_publisher_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings per publisher and year, per publisher, and in total: counts and mean rating.
+
+    Ratings are reduced to one row per book before the join, so a much-rated
+    book is as light as any other.
+    """
+    rated = _t(spark, data_dir, "ratings").groupBy("bookid").agg(
+        F.count(F.lit(1)).alias("k"), F.sum("rating").alias("rating_sum"), F.count("rating").alias("rating_n")
+    )
+    joined = rated.join(_t(spark, data_dir, "books").select("bookid", "publisher", "year"), "bookid")
+    return data_rollup(
+        joined, ["publisher", "year"],
+        [
+            F.sum("k").cast("bigint").alias("n_ratings"),
+            F.try_divide(F.sum("rating_sum"), F.sum("rating_n")).cast("double").alias("avg_rating"),
+        ],
+    )
+
+
+RATINGS_ROLLUP_PUBLISHER_YEAR_SQL = """
+SELECT b.publisher, b.year,
+  CAST(2 * grouping(b.publisher) + grouping(b.year) AS INTEGER) AS grouping_id,
+  count(*) AS n_ratings, avg(r.rating) AS avg_rating
+FROM ratings r JOIN books b ON r.bookid = b.bookid
+GROUP BY ROLLUP (b.publisher, b.year)
+"""

@@ -27,7 +27,7 @@ from spindle.operators.frequency import (
     summarize_counts,
     top_k,
 )
-from spindle.sources.schemas import MOVIE_CATALOG
+from spindle.sources.schemas import MOVIE_CATALOG, PEOPLE_AND_COMPANIES
 from spindle.sources.tables import read_table
 
 RELEASE_DATES = "release dates"
@@ -39,8 +39,10 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _replace_view(spark: SparkSession, name: str, df: DataFrame, cache: bool = False) -> DataFrame:
-    """Register ``df`` as temp view ``name``, dropping the cache of an older one."""
+    """Register ``df`` as temp view ``name``; an older one's cache is kept if it holds the same rows."""
     if spark.catalog.tableExists(name) and spark.catalog.isCached(name):
+        if spark.table(name).sameSemantics(df):
+            return spark.table(name)
         spark.catalog.uncacheTable(name)
     df.createOrReplaceTempView(name)
     if cache:
@@ -68,6 +70,50 @@ def load_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+def load_people_and_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the catalogue's people and companies with declared schemas and expose them to SQL.
+
+    As ``load_movie_catalog``; companies are few and not cached.
+    """
+    counts = None
+    for name in PEOPLE_AND_COMPANIES:
+        view = _replace_view(spark, name, _t(spark, data_dir, name), cache=name != "company_name")
+        one = view.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        counts = one if counts is None else counts.unionByName(one)
+    return counts
+
+
+LOAD_PEOPLE_AND_COMPANIES_SQL = """
+SELECT 'name' AS table_name, count(*) AS row_count FROM name
+UNION ALL SELECT 'person_info', count(*) FROM person_info
+UNION ALL SELECT 'movie_companies', count(*) FROM movie_companies
+UNION ALL SELECT 'company_name', count(*) FROM company_name
+"""
+
+
+PRODUCTION_COMPANY = 2
+
+
+def titles_per_company_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of titles per country, as stored, of their production companies.
+
+    The parts of a company in a title are reduced to distinct (title,
+    country) pairs, so a broadcaster with very many titles adds one row for each.
+    """
+    parts = _t(spark, data_dir, "movie_companies").where(F.col("company_type_id") == PRODUCTION_COMPANY).select("movie_id", "company_id")
+    companies = _t(spark, data_dir, "company_name").select(F.col("id").alias("company_id"), "country_code")
+    titles = _t(spark, data_dir, "title").select(F.col("id").alias("movie_id"))
+    pairs = parts.join(companies, "company_id").select("movie_id", "country_code").distinct()
+    return pairs.join(titles, "movie_id", "left_semi").groupBy("country_code").agg(F.count(F.lit(1)).alias("n_titles"))
+
+
+TITLES_PER_COMPANY_COUNTRY_SQL = """
+SELECT c.country_code, count(DISTINCT t.id) AS n_titles
+FROM movie_companies m JOIN title t ON m.movie_id = t.id JOIN company_name c ON m.company_id = c.id
+WHERE m.company_type_id = 2 GROUP BY c.country_code
+"""
+
+
 LOAD_MOVIE_CATALOG_SQL = """
 SELECT 'title' AS table_name, count(*) AS row_count FROM title
 UNION ALL SELECT 'kind_type', count(*) FROM kind_type

@@ -4,7 +4,8 @@ Jobs that persist intermediate tables (quarantines, round trips, checkpoints,
 streaming sinks) write below one shared folder. On a cluster that folder is
 ``spark.checkpoint.dir``, which every executor can reach. It is read from the
 session; only when the session names none does the library pick a folder
-below the SQL warehouse, which is also shared storage on a cluster.
+below the SQL warehouse. On a cluster that must be shared storage too, or the
+job stops with an error.
 Each run writes into a fresh sub-folder so that runs never overwrite one
 another.
 """
@@ -33,6 +34,11 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not sc.master.startswith("local[") and sc.master != "local" and (":" not in warehouse or warehouse.startswith("file:")):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder that all executors share: "
+            f"on {sc.master}, each would write to its own disk below {warehouse}"
+        )
     fallback = f"{warehouse}/_spindle_checkpoints"
     sc.setCheckpointDir(fallback)
     return fallback

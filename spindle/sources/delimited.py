@@ -11,7 +11,7 @@ keeps parallel by writing one file per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,8 +30,21 @@ _WRITE_OPTIONS = {
 }
 
 
+def _field(value: Column) -> Column:
+    text = value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when((text == "") | text.rlike(r'[,"\r\n]|^\s|\s$'), quoted).otherwise(text), F.lit(""))
+
+
 def write_csv(df: DataFrame, path: str, header: bool) -> None:
-    """Write ``df`` as comma-separated UTF-8 text into the new folder ``path``."""
+    """Write ``df`` as comma-separated UTF-8 text into the new folder ``path``.
+
+    Fields with a comma, a quote, a line end or a space at an edge are quoted.
+    Nulls are empty, and empty strings are an empty pair of quotes.
+    """
+    if not header:
+        df.select(F.concat_ws(",", *[_field(df[c]) for c in df.columns])).write.mode("errorifexists").text(path)
+        return
     df.write.mode("errorifexists").options(**_WRITE_OPTIONS).option("header", str(header).lower()).csv(path)
 
 

@@ -8,6 +8,7 @@ also lets the Parquet reader prune to the columns a job uses.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -24,7 +25,7 @@ def _schema(*fields: tuple[str, object]) -> StructType:
 
 _SIMPLE_TYPES = {
     "string": StringType(), "int": IntegerType(), "bigint": LongType(), "long": LongType(),
-    "double": DoubleType(), "timestamp": TimestampType(),
+    "double": DoubleType(), "timestamp": TimestampType(), "boolean": BooleanType(),
 }
 
 
@@ -51,6 +52,15 @@ CAST_INFO = _schema(
     ("id", L), ("person_id", L), ("movie_id", L), ("person_role_id", L), ("note", S),
     ("nr_order", I), ("role_id", I),
 )
+NAME = _schema(
+    ("id", L), ("name", S), ("imdb_index", S), ("imdb_id", L), ("gender", S), ("name_pcode_cf", S),
+    ("name_pcode_nf", S), ("surname_pcode", S), ("md5sum", S),
+)
+PERSON_INFO = _schema(("id", L), ("person_id", L), ("info_type_id", L), ("info", S), ("note", S))
+COMPANY_NAME = _schema(
+    ("id", L), ("name", S), ("country_code", S), ("imdb_id", L), ("name_pcode_nf", S), ("name_pcode_sf", S), ("md5sum", S),
+)
+MOVIE_COMPANIES = _schema(("id", L), ("movie_id", L), ("company_id", L), ("company_type_id", L), ("note", S))
 COUNT_LINES = _schema(("file", S), ("line", S), ("arrived_at", TS))
 READERS = _schema(("userid", L), ("country", S), ("age", S))
 BOOKS = _schema(("bookid", L), ("titlewords", I), ("authorwords", I), ("year", I), ("publisher", L))
@@ -69,6 +79,10 @@ TABLES: dict[str, StructType] = {
     "info_type": INFO_TYPE,
     "movie_info": MOVIE_INFO,
     "cast_info": CAST_INFO,
+    "name": NAME,
+    "person_info": PERSON_INFO,
+    "movie_companies": MOVIE_COMPANIES,
+    "company_name": COMPANY_NAME,
     "count_lines": COUNT_LINES,
     "readers": READERS,
     "books": BOOKS,
@@ -79,4 +93,5 @@ TABLES: dict[str, StructType] = {
 }
 
 MOVIE_CATALOG = ("title", "kind_type", "info_type", "movie_info", "cast_info")
+PEOPLE_AND_COMPANIES = ("name", "person_info", "movie_companies", "company_name")
 BOOK_TABLES = ("readers", "books", "ratings")

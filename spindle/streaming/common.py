@@ -66,11 +66,13 @@ def _read_sink(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows appended to a batch-folder sink."""
+def read_appended(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """All rows appended to a batch-folder sink, or those of the batches ``before`` a number."""
     rows = _read_sink(spark, path)
     if rows is None:
         return spark.createDataFrame([], schema)
+    if before is not None:
+        rows = rows.where(F.col(BATCH) < before)
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

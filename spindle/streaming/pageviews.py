@@ -9,30 +9,27 @@ totals and counted per hour in a side output.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import datetime
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spindle.functions.dates import count_file_hour
 from spindle.functions.parsing import key_prefix
 from spindle.plans.pageviews import bad_count_lines, classify_count_lines, good_count_lines
 from spindle.sources.schemas import simple_schema
-from spindle.streaming.common import batch_writer, read_appended, start
+from spindle.streaming.common import batch_writer, read_appended, start, write_batch
 from spindle.streaming.totals import read_totals, start_running_totals
 
 VIEWS_BY_KEY_SCHEMA = simple_schema("project string, total_views bigint")
 QUARANTINE_SCHEMA = simple_schema("file string, line string")
 HOURLY_SCHEMA = simple_schema("hour timestamp, prefix string, total_views bigint, n_lines bigint")
-LATE_SCHEMA = simple_schema("hour timestamp, n_late bigint")
+PARTS_SCHEMA = simple_schema("hour timestamp, prefix string, counts boolean, total_views bigint, n_lines bigint")
+CLOCK_SCHEMA = simple_schema("arrived_at timestamp")
 
 # A line counts when it arrives within this many hours of its hour's start.
 CLOSE_AFTER_HOURS = 3
-# Slack between the newest arrival seen and the event-time clock.
-WATERMARK_DELAY = "1 hour"
 
 
 def start_views_by_key(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
@@ -62,108 +59,62 @@ def read_views_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_appended(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)
 
 
-def _hourly_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (hour, salt): add up views and lines per prefix; emit them once the hour has closed.
+def _store_hourly_batch(lines: DataFrame, batch_id: int, out_dir: str, delay_hours: int) -> None:
+    """Add one micro-batch: its partial sums, its late lines, and the hours that it closes.
 
-    The state holds three parallel arrays (prefixes, view totals, line
-    counts), so one call handles every prefix of the hour and salt.
+    Every output is a folder per micro-batch, made from this batch and the
+    folders of earlier ones, so running a batch again gives the same files.
     """
-    hour_ms, salt = key
-    if state.hasTimedOut:
-        prefixes, totals, counts = state.get
-        state.remove()
-        yield pd.DataFrame(
-            {
-                "hour_ms": [hour_ms] * len(prefixes),
-                "prefix": list(prefixes),
-                "salt": [salt] * len(prefixes),
-                "total_views": list(totals),
-                "n_lines": list(counts),
-            }
-        )
-        return
-    if state.exists:
-        prefixes, totals, counts = state.get
-        acc = {p: [int(t), int(n)] for p, t, n in zip(prefixes, totals, counts)}
-    else:
-        acc = {}
-    for pdf in batches:
-        grouped = pdf.groupby("prefix", sort=False)["views"].agg(["sum", "count"])
-        for prefix, (total, n) in zip(grouped.index, grouped.itertuples(index=False)):
-            current = acc.setdefault(prefix, [0, 0])
-            current[0] += int(total)
-            current[1] += int(n)
-    names = sorted(acc)
-    state.update((names, [acc[p][0] for p in names], [acc[p][1] for p in names]))
-    state.setTimeoutTimestamp(int(hour_ms) + CLOSE_AFTER_HOURS * 3600 * 1000)
-
-
-def start_hourly_views(lines: DataFrame, out_dir: str, checkpoint: str, salt_buckets: int = 4,
+    spark = lines.sparkSession
+    earlier = read_appended(spark, f"{out_dir}/clock", CLOCK_SCHEMA, before=batch_id).agg(F.max("arrived_at")).first()[0]
+    write_batch(lines.agg(F.max("arrived_at").alias("arrived_at")), f"{out_dir}/clock", batch_id)
+    now = read_appended(spark, f"{out_dir}/clock", CLOCK_SCHEMA, before=batch_id + 1).agg(F.max("arrived_at")).first()[0]
+
+    def closed(at: datetime | None) -> Column:
+        """Whether an hour's rows are final when the newest arrival is ``at``."""
+        final = F.col("hour") + F.expr(f"INTERVAL {CLOSE_AFTER_HOURS + delay_hours} HOURS")
+        return F.coalesce(final < F.lit(at).cast("timestamp"), F.lit(False))
+
+    timed = classify_count_lines(lines.select("file", "line", "arrived_at")).where("good").select(
+        count_file_hour("file").alias("hour"), key_prefix("project").alias("prefix"), "views", "arrived_at"
+    ).where("hour is not null")
+    in_time = F.col("arrived_at") <= F.col("hour") + F.expr(f"INTERVAL {CLOSE_AFTER_HOURS} HOURS")
+    parts = timed.groupBy("hour", "prefix", (F.coalesce(in_time, F.lit(False)) & ~closed(earlier)).alias("counts")).agg(
+        F.sum("views").cast("bigint").alias("total_views"), F.count(F.lit(1)).alias("n_lines")
+    )
+    write_batch(parts, f"{out_dir}/parts", batch_id)
+    finals = (
+        read_appended(spark, f"{out_dir}/parts", PARTS_SCHEMA, before=batch_id + 1)
+        .where(F.col("counts") & closed(now) & ~closed(earlier)).groupBy("hour", "prefix")
+        .agg(F.sum("total_views").cast("bigint").alias("total_views"), F.sum("n_lines").cast("bigint").alias("n_lines"))
+    )
+    write_batch(finals, f"{out_dir}/hourly", batch_id)
+
+
+def start_hourly_views(lines: DataFrame, out_dir: str, checkpoint: str, delay_hours: int = 1,
                        trigger: dict | None = None) -> list[StreamingQuery]:
     """Hourly views per prefix, each (hour, prefix) emitted once when final.
 
-    The stream must arrive in ``arrived_at`` order. The event-time clock is
-    the newest arrival minus ``WATERMARK_DELAY``; an hour's state is emitted
-    and dropped in the first micro-batch that runs after the clock has
-    passed the hour's close; no on-time line can arrive after that. A
-    processing-time trigger runs such batches even when no data arrives.
-
-    State is kept per (hour, salt), where the salt is a hash of the prefix
-    and page into ``salt_buckets`` buckets: one call of the state function
-    adds up all prefixes of its share of the hour with a pandas group-by,
-    and a busy hour is spread over several tasks. ``read_hourly_views``
-    adds the final partial rows up. Late lines are counted per hour by a
-    second query.
+    Every micro-batch stores its sums per hour and prefix. An hour is closed
+    by the first batch after which the newest arrival lies more than
+    ``delay_hours`` past the last moment at which a line of the hour counts;
+    its rows are then added up and emitted. Lines may be delivered in any
+    order: one that arrived in time but is delivered after its hour was
+    closed is counted with the late lines, so no line is lost without trace.
+    ``delay_hours`` should cover how far deliveries usually run out of order.
     """
-    clocked = lines.withWatermark("arrived_at", WATERMARK_DELAY)
-    classified = classify_count_lines(clocked.select("file", "line", "arrived_at")).select(
-        count_file_hour("file").alias("hour"),
-        key_prefix("project").alias("prefix"),
-        "page",
-        "views",
-        "arrived_at",
-        "good",
-    )
-    # One predicate that also reads the arrival time: the optimizer keeps it
-    # above the watermark, so every received line, malformed or not,
-    # advances the event-time clock.
-    counted = F.when(F.col("arrived_at").isNotNull(), F.col("good") & F.col("hour").isNotNull())
-    timed = classified.where(F.coalesce(counted, F.lit(False)))
-    close = F.col("hour") + F.expr(f"INTERVAL {CLOSE_AFTER_HOURS} HOURS")
-    on_time = timed.where(F.col("arrived_at") <= close).select(
-        F.unix_millis("hour").alias("hour_ms"),
-        "prefix",
-        F.pmod(F.xxhash64("prefix", "page"), F.lit(salt_buckets)).cast("int").alias("salt"),
-        "views",
-        "arrived_at",  # the event-time column must reach the stateful operator
-    )
-    finals = on_time.groupBy("hour_ms", "salt").applyInPandasWithState(
-        _hourly_state,
-        outputStructType="hour_ms long, prefix string, salt int, total_views long, n_lines long",
-        stateStructType="prefixes array<string>, totals array<long>, counts array<long>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    hourly = start(finals, "hourly_views", f"{checkpoint}/hourly", batch_writer(f"{out_dir}/hourly"), trigger=trigger)
-    late = start_running_totals(
-        timed.where(F.col("arrived_at") > close).select("hour"),
-        ["hour"], [F.count(F.lit(1)).alias("n_late")],
-        f"{out_dir}/late", f"{checkpoint}/late", "hourly_views_late", trigger,
-    )
-    return [hourly, late]
+    def store(batch: DataFrame, batch_id: int) -> None:
+        _store_hourly_batch(batch, batch_id, out_dir, delay_hours)
+
+    return [start(lines.select("file", "line", "arrived_at"), "hourly_views", f"{checkpoint}/hourly", store, trigger=trigger)]
 
 
 def read_hourly_views(spark: SparkSession, out_dir: str) -> DataFrame:
     """Final hourly rows emitted so far, one per (hour, prefix)."""
-    parts = read_appended(
-        spark, f"{out_dir}/hourly",
-        simple_schema("hour_ms long, prefix string, salt int, total_views long, n_lines long"),
-    )
-    return parts.groupBy("hour_ms", "prefix").agg(
-        F.sum("total_views").cast("bigint").alias("total_views"), F.sum("n_lines").cast("bigint").alias("n_lines")
-    ).select(F.timestamp_millis("hour_ms").alias("hour"), "prefix", "total_views", "n_lines")
+    return read_appended(spark, f"{out_dir}/hourly", HOURLY_SCHEMA)
 
 
 def read_late_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Late lines dropped so far, counted per hour."""
-    return read_totals(spark, f"{out_dir}/late", LATE_SCHEMA, ["hour"])
+    """Lines left out of the totals so far, counted per hour."""
+    parts = read_appended(spark, f"{out_dir}/parts", PARTS_SCHEMA).where("not counts")
+    return parts.groupBy("hour").agg(F.sum("n_lines").cast("bigint").alias("n_late"))

@@ -12,6 +12,7 @@ import duckdb
 TABLE_NAMES = (
     "title", "kind_type", "info_type", "movie_info", "cast_info", "count_lines", "readers",
     "books", "ratings", "landing_lines", "applicants", "play_days",
+    "name", "person_info", "movie_companies", "company_name",
 )
 
 

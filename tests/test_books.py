@@ -13,6 +13,7 @@ from tests.reference import assert_same_rows
 
 CASES = [
     (b.load_book_tables, b.LOAD_BOOK_TABLES_SQL),
+    (b.ratings_rollup_publisher_year, b.RATINGS_ROLLUP_PUBLISHER_YEAR_SQL),
     (b.readers_in_country, b.READERS_IN_COUNTRY_SQL),
     (b.books_of_year, b.BOOKS_OF_YEAR_SQL),
     (b.books_rated_above_three, b.BOOKS_RATED_ABOVE_THREE_SQL),

@@ -12,6 +12,8 @@ from tests.reference import assert_same_rows
 
 CASES = [
     (c.load_movie_catalog, c.LOAD_MOVIE_CATALOG_SQL),
+    (c.load_people_and_companies, c.LOAD_PEOPLE_AND_COMPANIES_SQL),
+    (c.titles_per_company_country, c.TITLES_PER_COMPANY_COUNTRY_SQL),
     (c.count_titles, c.COUNT_TITLES_SQL),
     (c.kinds_in_use, c.KINDS_IN_USE_SQL),
     (c.titles_per_kind_id, c.TITLES_PER_KIND_ID_SQL),
@@ -124,3 +126,40 @@ def test_histogram_edge_cases(spark):
     spread = spark.createDataFrame([(1, 0), (2, 10), (3, 5), (4, 20)], "person_id bigint, n_roles bigint")
     bins = {r.bin: r.n_persons for r in equal_width_histogram(spread, "n_roles", 4, "n_persons").collect()}
     assert bins == {1: 1, 2: 1, 3: 1, 4: 1}
+
+
+def test_headerless_csv_quotes_what_needs_quotes(spark, tmp_path):
+    from spindle.sources.delimited import read_csv, write_csv
+
+    rows = [(1, " edge "), (2, 'say "hi", now'), (3, None), (4, ""), (5, "two\nlines"), (6, "plain")]
+    df = spark.createDataFrame(rows, "id bigint, title string")
+    path = str(tmp_path / "csv")
+    write_csv(df.coalesce(1), path, header=False)
+    text = "".join(p.read_text() for p in sorted((tmp_path / "csv").glob("part-*")))
+    assert text == '1," edge "\n2,"say ""hi"", now"\n3,\n4,""\n5,"two\nlines"\n6,plain\n'
+    assert sorted(map(tuple, read_csv(spark, path, df.schema, header=False, strict=False).collect())) == rows
+
+
+def test_cached_release_values_outlive_later_date_queries(spark, tiny_dir):
+    c.release_date_values(spark, tiny_dir).count()
+    stored = lambda: sum(r.numCachedPartitions() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+    before = stored()
+    assert before and spark.catalog.isCached("release_date_values")
+    c.release_country_date_parts(spark, tiny_dir).count()
+    assert stored() >= before
+
+
+def test_shared_folder_must_be_shared_on_a_cluster():
+    from types import SimpleNamespace
+
+    from spindle.session import shared_dir
+
+    context = SimpleNamespace(
+        master="yarn", getConf=lambda: {}, getCheckpointDir=lambda: None, setCheckpointDir=lambda path: None
+    )
+    settings = {"spark.sql.warehouse.dir": "file:/tmp/warehouse"}
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, other=None: settings.get(key, other)))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(session)
+    settings["spark.sql.warehouse.dir"] = "hdfs://store/warehouse"
+    assert shared_dir(session).startswith("hdfs://store/warehouse/")

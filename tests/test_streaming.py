@@ -74,17 +74,35 @@ def test_views_by_key_survives_a_rerun_batch(spark, tmp_path):
 
 def test_hourly_views_emit_final_rows_once(spark, tmp_path):
     landing, out, ckpt = (str(tmp_path / x) for x in ("landing", "out", "ckpt"))
-    # Empty lines that only advance the clock; the second batch runs with it moved.
-    ticks = [[("", "", _t(2, 12))], [("", "", _t(2, 13))]]
-    _land(spark, landing, COUNT_LINES, VIEW_BATCHES + ticks)
-    _wait(start_hourly_views(read_landing(spark, landing, COUNT_LINES, 1), out, ckpt, salt_buckets=2))
+    # An empty line that only moves the clock.
+    _land(spark, landing, COUNT_LINES, VIEW_BATCHES + [[("", "", _t(2, 12))]])
+    _wait(start_hourly_views(read_landing(spark, landing, COUNT_LINES, 1), out, ckpt))
     got = {(r.hour.hour, r.prefix): (r.total_views, r.n_lines) for r in read_hourly_views(spark, out).collect()}
     assert got == {(0, "en"): (3 + 4 + 7, 3), (1, "en"): (5, 1), (1, "de"): (1, 1), (2, "en"): (4, 2)}
     late = {r.hour.hour: r.n_late for r in read_late_lines(spark, out).collect()}
     assert late == {0: 1}
-    # Each partial row was written by exactly one micro-batch.
     parts = spark.read.parquet(f"{out}/hourly")
-    assert parts.groupBy("hour_ms", "prefix", "salt").count().where("count > 1").count() == 0
+    assert parts.groupBy("hour", "prefix").count().where("count > 1").count() == 0
+
+
+def test_lines_delivered_out_of_order_are_counted_or_reported(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / x) for x in ("landing", "out", "ckpt"))
+    # Made-up lines: the last batch holds one that arrived in time, two batches after the clock passed its hour.
+    batches = [
+        [("views-20160101-010000", "en A 10 1", _t(1, 2, 0))],
+        [("views-20160101-050000", "en A 1 1", _t(1, 7, 0))],
+        [("views-20160101-060000", "en A 1 1", _t(1, 7, 30))],
+        [("views-20160101-010000", "en B 50 1", _t(1, 3, 0)), ("views-20160101-050000", "en B 2 1", _t(1, 6, 0))],
+        [("", "", _t(3, 0))],
+    ]
+    _land(spark, landing, COUNT_LINES, batches)
+    _wait(start_hourly_views(read_landing(spark, landing, COUNT_LINES, 1), out, ckpt))
+    # The last batch runs again, as after a failure before its commit.
+    _forget_last_commit(f"{ckpt}/hourly")
+    _wait(start_hourly_views(read_landing(spark, landing, COUNT_LINES, 1), out, ckpt))
+    got = {r.hour.hour: (r.total_views, r.n_lines) for r in read_hourly_views(spark, out).collect()}
+    assert got == {1: (10, 1), 5: (3, 2), 6: (1, 1)}
+    assert {r.hour.hour: r.n_late for r in read_late_lines(spark, out).collect()} == {1: 1}
 
 
 def test_hourly_views_hold_open_hours_until_the_clock_passes(spark, tmp_path):
@@ -92,7 +110,7 @@ def test_hourly_views_hold_open_hours_until_the_clock_passes(spark, tmp_path):
     _land(spark, landing, COUNT_LINES, VIEW_BATCHES[:1])
     _wait(start_hourly_views(read_landing(spark, landing, COUNT_LINES, 1), out, ckpt))
     assert read_hourly_views(spark, out).count() == 0
-    _land(spark, landing, COUNT_LINES, VIEW_BATCHES[1:] + [[("", "", _t(2, 12))], [("", "", _t(2, 13))]])
+    _land(spark, landing, COUNT_LINES, VIEW_BATCHES[1:] + [[("", "", _t(2, 12))]])
     _wait(start_hourly_views(read_landing(spark, landing, COUNT_LINES, 1), out, ckpt))
     assert read_hourly_views(spark, out).count() == 4
 
