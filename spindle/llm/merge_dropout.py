@@ -122,7 +122,7 @@ def decode(ids: list[int], vocabulary: Vocabulary) -> str:
 
 def encoded(
     docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text",
-    dropout: float = 0.1, seed: int = 0, variants: int = 4, kept_segments: int = 200_000,
+    dropout: float = 0.1, seed: int = 0, variants: int = 4, kept_segments: int = 1_200_000,
 ) -> DataFrame:
     """Encode every text; returns doc_id, ids, n_ids and lossless, a row for each row of ``docs``.
 
