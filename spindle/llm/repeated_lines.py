@@ -12,12 +12,14 @@ with the longest repeated run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spindle.llm.tables import written
 
-_WORDS = F.size(F.filter(F.split("line", "[ \\t\\n\\x0B\\f\\r]+"), lambda w: w != ""))
+
+def _n_words(line: str) -> Column:
+    return F.size(F.filter(F.split(line, "[ \\t\\n\\x0B\\f\\r]+"), lambda w: w != ""))
 
 
 def _classes(suffixes: DataFrame, same: list[str]) -> DataFrame:
@@ -39,7 +41,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     lines = (
         docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
         .where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("n", "line"))
-        .select("doc_id", F.col("n").cast("long"), F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(7), "line").alias("h2"), _WORDS.alias("n_words"))
+        .select("doc_id", F.col("n").cast("long"), F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(7), "line").alias("h2"), _n_words("line").alias("n_words"))
     )
     named = _classes(lines.where("n_words > 0"), ["h1", "h2"])
     level = written(lines.join(named, ["h1", "h2"]).select("doc_id", "n", "first_doc", "first_n", "n_words").distinct(), "line_classes")
