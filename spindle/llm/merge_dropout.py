@@ -3,7 +3,7 @@
 Encoding starts from single characters and keeps an agenda of neighbours
 that form a longer piece, best piece first. Each merge that comes up is
 skipped with a given probability, which a hash of the seed, the word and the
-merge decides. The same seed thus always gives the same pieces, on any
+merge's turn decides. The same seed thus always gives the same pieces, on any
 machine, and another seed gives another segmentation of the same text. All of
 them decode to exactly that text. Without dropout the ids are SentencePiece's.
 """
@@ -14,7 +14,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,9 @@ SPACE = "▁"
 _SEGMENTS = re.compile(r"\n| *[^ \n]+| +")
 #: A literal U+2581 must not pass for a space; no piece has this form.
 _LITERAL = "\0" + SPACE
+#: Segments of more characters need an agenda that stays quick at any length.
+SHORT = 64
+_NEVER = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -75,7 +78,8 @@ class Segmenter(dict):
     def segmented(self, segment: str) -> tuple[int, ...]:
         parts = [SPACE if c == " " else _LITERAL if c == SPACE else c for c in segment]
         ids: list[int] = []
-        for part in self._merged(parts, xxh3_64_intdigest(segment, self.seed) if self.limit else 0):
+        merged = self.merged_short if len(parts) <= SHORT else self.merged_long
+        for part in merged(parts, xxh3_64_intdigest(segment, self.seed) if self.limit else 0):
             known = self.vocabulary.ids.get(part)
             if known is None:
                 ids.extend(self.vocabulary.byte_ids[b] for b in part[-1].encode())
@@ -83,16 +87,37 @@ class Segmenter(dict):
                 ids.append(known)
         return tuple(ids)
 
-    def _merged(self, parts: list[str], key: int) -> list[str]:
+    def merged_short(self, parts: list[str], key: int) -> list[str]:
+        """What ``merged_long`` returns, with a plain list as the agenda: quicker for words of usual length."""
+        rank_of, limit, step = self.vocabulary.ranks.get, self.limit, 0
+        agenda = [rank_of(left + right, _NEVER) for left, right in pairwise(parts)]
+        while agenda and (rank := min(agenda)) != _NEVER:
+            left = agenda.index(rank)
+            step += 1
+            if limit and hash((key, step)) & 0xFFFFFFFF < limit:
+                agenda[left] = _NEVER
+                continue
+            del agenda[left]
+            pair = parts[left] = parts[left] + parts.pop(left + 1)
+            if left:
+                agenda[left - 1] = rank_of(parts[left - 1] + pair, _NEVER)
+            if left < len(agenda):
+                agenda[left] = rank_of(pair + parts[left + 1], _NEVER)
+        return parts
+
+    def merged_long(self, parts: list[str], key: int) -> list[str]:
+        """Merge neighbours, best piece first and from the left, but for the merges that the key's hashes skip."""
+        step = 0
         ranks, limit, size = self.vocabulary.ranks, self.limit, len(parts)
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         agenda = [(ranks[pair], i, i + 1, pair) for i in range(size - 1) if (pair := parts[i] + parts[i + 1]) in ranks]
         heapify(agenda)
         while agenda:
-            rank, left, right, pair = heappop(agenda)
+            _, left, right, pair = heappop(agenda)
             if not parts[left] or after[left] != right or parts[left] + parts[right] != pair:
                 continue
-            if limit and hash((key, rank, left)) & 0xFFFFFFFF < limit:
+            step += 1
+            if limit and hash((key, step)) & 0xFFFFFFFF < limit:
                 continue
             parts[left], parts[right] = pair, ""
             following = after[left] = after[right]
