@@ -16,9 +16,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindle.plans import books, catalog, feeds, graphs, learning, pageviews
+from spindle.plans import books, catalog, feeds, graphs, learning, pageviews, reports
 
-PLAN_MODULES = (catalog, books, pageviews, feeds, learning, graphs)
+PLAN_MODULES = (catalog, books, pageviews, feeds, learning, graphs, reports)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
