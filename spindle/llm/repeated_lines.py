@@ -7,7 +7,8 @@ do their continuations n lines further on. A class is an interval of the
 suffix array in which the longest common prefix has at least that many lines;
 it is named after its earliest member, so that later copies know what they
 repeat. Suffixes that are alone in their class drop out, and the doubling ends
-with the longest repeated run.
+with the longest repeated run. Blank lines are passed over: a passage goes on
+behind them, also where its copies have more or fewer of them.
 """
 
 from __future__ import annotations
@@ -22,6 +23,12 @@ def _n_words(line: str) -> Column:
     return F.size(F.filter(F.split(line, "[ \\t\\n\\x0B\\f\\r]+"), lambda w: w != ""))
 
 
+def _filled_lines(text: str) -> Column:
+    """The lines that are not blank, each with its number in the text."""
+    numbered = F.transform(F.split(text, "\n"), lambda line, n: F.struct(n.cast("long").alias("line_n"), line.alias("line")))
+    return F.filter(numbered, lambda entry: entry["line"].rlike("[^ \\t\\n\\x0B\\f\\r]"))
+
+
 def _classes(suffixes: DataFrame, same: list[str]) -> DataFrame:
     """The classes with several members among suffixes that agree in the columns ``same``."""
     return (
@@ -30,21 +37,22 @@ def _classes(suffixes: DataFrame, same: list[str]) -> DataFrame:
     )
 
 
-def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 10) -> DataFrame:
+def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The line runs that occur earlier: in a document with a smaller id, or further up in their own.
 
     Returns doc_id, first_line (from 0), last_line and n_words. Runs that
-    overlap are given as one. Runs with fewer than ``least_words`` words are
-    left out, as are rows with a null id or text. Blank lines count as lines
-    but start no run.
+    overlap are given as one. A run may be as short as one word. Blank lines
+    belong to a run if it has lines on both sides of them. Rows with a null id
+    or text are left out.
     """
     lines = (
         docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
-        .where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("n", "line"))
-        .select("doc_id", F.col("n").cast("long"), F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(7), "line").alias("h2"), _n_words("line").alias("n_words"))
+        .where("doc_id is not null").select("doc_id", F.posexplode(_filled_lines("text")).alias("n", "entry"))
+        .select("doc_id", F.col("n").cast("long"), "entry.line_n", "entry.line")
+        .select("doc_id", "n", "line_n", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(7), "line").alias("h2"), _n_words("line").alias("n_words"))
     )
-    named = _classes(lines.where("n_words > 0"), ["h1", "h2"])
-    level = written(lines.join(named, ["h1", "h2"]).select("doc_id", "n", "first_doc", "first_n", "n_words").distinct(), "line_classes")
+    named = _classes(lines, ["h1", "h2"])
+    level = written(lines.join(named, ["h1", "h2"]).select("doc_id", "n", "line_n", "first_doc", "first_n", "n_words").distinct(), "line_classes")
     single, reach, length = level, None, 1
     while not level.isEmpty():
         later = level.where("first_doc < doc_id or first_n < n").select("doc_id", "n", F.lit(length).alias("reach"))
@@ -59,17 +67,17 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     reach = reach.groupBy("doc_id", "n").agg(F.max("reach").alias("reach"))
     before = Window.partitionBy("doc_id").orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy("doc_id").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
-    covered = single.select("doc_id", "n", "n_words").join(reach, ["doc_id", "n"], "left")
+    covered = single.select("doc_id", "n", "line_n", "n_words").join(reach, ["doc_id", "n"], "left")
     return (
         covered.withColumn("end", F.max(F.col("n") + F.col("reach")).over(so_far)).where("n < end")
         .withColumn("new", F.coalesce(F.col("n") >= F.max("end").over(before), F.lit(True)).cast("int"))
         .withColumn("run", F.sum("new").over(so_far))
-        .groupBy("doc_id", "run").agg(F.min("n").alias("first_line"), F.max("n").alias("last_line"), F.sum("n_words").alias("n_words"))
-        .where(F.col("n_words") >= least_words).drop("run")
+        .groupBy("doc_id", "run").agg(F.min("line_n").alias("first_line"), F.max("line_n").alias("last_line"), F.sum("n_words").alias("n_words"))
+        .drop("run")
     )
 
 
-def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 10) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep the first copy of every repeated line run and delete the later ones.
 
     Returns the rows of ``docs`` with all their columns, the text cut, and two
@@ -79,7 +87,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     document and are cut alike. Rows with a null id stay as they are.
     """
     cuts = (
-        repeated_runs(docs, id_col, text_col, least_words).groupBy("doc_id")
+        repeated_runs(docs, id_col, text_col).groupBy("doc_id")
         .agg(F.collect_list(F.struct("first_line", "last_line")).alias("cuts"))
     )
     lines = F.split(docs[text_col], "\n")
