@@ -5,7 +5,8 @@ ignores the others. A passage with replaced words still gives equal hashes
 wherever the replaced words fall on ignored positions. Three masks are laid
 over every position of every text. Hashes that a document shares with a
 benchmark item point to an alignment of the two, and the words along that
-alignment decide.
+alignment decide. Items shorter than the masks are found by a hash of all their
+words, which is compared with every run of as many words in the documents.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindle.llm.tables import written
-from spindle.llm.text import id_and_text, mixed, word_hashes, words
+from spindle.llm.text import id_and_text, mixed, run_hashes, word_hashes, words
 
 #: 1: the word is read; 0: it may differ.
 MASKS = ("11011000101", "10100110011", "11100010011")
@@ -34,19 +35,15 @@ FILTER_BITS = 24
 def seed_hashes(hashes: np.ndarray) -> np.ndarray:
     """One row per mask: the hash of the words it reads at each position.
 
-    Texts shorter than the masks are read as if followed by empty words, so
-    an item of any length has seeds.
+    Texts shorter than the masks have none.
     """
-    if not len(hashes):
-        return np.zeros((len(MASKS), 0), np.uint64)
-    count = max(1, len(hashes) - SPAN + 1)
-    padded = np.concatenate([hashes, np.zeros(max(0, SPAN - len(hashes)), np.uint64)])
+    count = max(0, len(hashes) - SPAN + 1)
     rows = []
     for number, mask in enumerate(MASKS):
         total = np.full(count, number + 1, np.uint64)
         for place, read in enumerate(mask):
             if read == "1":
-                total = total * np.uint64(0xD6E8FEB86659FD93) + padded[place : place + count]
+                total = total * np.uint64(0xD6E8FEB86659FD93) + hashes[place : place + count]
         rows.append(mixed(total))
     return np.stack(rows)
 
@@ -63,7 +60,8 @@ def best_overlap(equal: np.ndarray) -> tuple[int, int, int]:
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tokens = [word_hashes(words(raw)) for raw in batch.column(1).to_pylist()]
-        seeds = [seed_hashes(t) for t in tokens]
+        # A short item has one seed: the hash of the whole.
+        seeds = [seed_hashes(t) if len(t) >= SPAN else run_hashes(t, SPAN)[None] for t in tokens]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),
@@ -117,6 +115,28 @@ def _regions(bits: np.ndarray, margin: int):
     return run
 
 
+def _short_runs(bits: np.ndarray, lengths: list[int]):
+    """The documents' runs of these lengths that hit the filter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, starts, sizes, seeds = [], [], [], []
+            for doc_id, raw in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                tokens = word_hashes(words(raw))
+                for length in lengths:
+                    if length > len(tokens):
+                        continue
+                    runs = run_hashes(tokens, length)
+                    places = np.flatnonzero(bits[_bit(runs)])
+                    ids += [doc_id] * len(places)
+                    sizes += [length] * len(places)
+                    starts += places.tolist()
+                    seeds += runs[places].view(np.int64).tolist()
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (ids, starts, sizes, seeds)], names=["doc_id", "start_word", "n_words", "seed"])
+
+    return run
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
@@ -170,8 +190,9 @@ def contaminated_passages(
     packed[filled["place"].to_numpy(np.int64)] = filled["word"].to_numpy(np.int64)
     bits = np.unpackbits(packed.view(np.uint8)).view(bool)
 
+    texts = id_and_text(docs, id_col, text_col)
     regions = written(
-        id_and_text(docs, id_col, text_col).mapInArrow(
+        texts.mapInArrow(
             _regions(bits, margin),
             "doc_id long, start long, doc_words array<long>, seeds array<long>, places array<int>",
         ),
@@ -183,10 +204,14 @@ def contaminated_passages(
     aligned = hits.join(posted, "seed").select(
         "doc_id", "item_id", "start", (F.col("place") - F.col("item_place")).alias("shift")
     ).distinct()
-    return (
+    found = (
         aligned.join(regions.select("doc_id", "start", "doc_words").dropDuplicates(["doc_id", "start"]), ["doc_id", "start"])
         .join(items.select("item_id", "item_words"), "item_id")
         .select("doc_id", "item_id", "start", "shift", "doc_words", "item_words")
         .mapInArrow(_verify, "doc_id long, item_id long, start_word long, n_words long, n_equal long, item_words long")
-        .distinct()
     )
+    lengths = [n for n, in items.select(F.size("item_words").alias("n")).where(F.col("n").between(1, SPAN - 1)).distinct().collect()]
+    if lengths:
+        whole = texts.mapInArrow(_short_runs(bits, lengths), "doc_id long, start_word long, n_words long, seed long").join(posted, "seed")
+        found = found.unionByName(whole.select("doc_id", "item_id", "start_word", "n_words", F.col("n_words").alias("n_equal"), F.col("n_words").alias("item_words")))
+    return found.distinct()
