@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindle.llm.collocations import collocations
 from spindle.llm.contamination import contaminated_passages
 from spindle.llm.context_mixing import held_out_scores
 from spindle.llm.language import held_out_languages
@@ -17,7 +18,10 @@ from spindle.llm.pseudonyms import pseudonymised
 from spindle.llm.repeated_lines import without_repeated_lines
 from spindle.llm.resampling import resampled
 from spindle.llm.tables import read_table
+from spindle.llm.token_files import checksums, read_token_files, write_token_files
 from spindle.llm.toxicity import held_out_toxicity
+from spindle.llm.whitening import whitened
+from spindle.session import run_dir
 
 PSEUDONYM_KEY = "SPINDLE_PSEUDONYM_KEY"
 
@@ -76,3 +80,20 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as piece ids, segmented with merge-dropout."""
     return encoded(read_table(spark, data_dir, "documents"), merge_model())
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings on their four leading components, scaled to unit variance."""
+    return whitened(read_table(spark, data_dir, "embeddings"))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every document's token ids to files below ``out_dir``; where each document lies in them, and its checksum."""
+    path = f"{out_dir or run_dir(spark, 'stored_token_ids')}/tokens"
+    write_token_files(read_table(spark, data_dir, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return checksums(read_token_files(spark, path))
