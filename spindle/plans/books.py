@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.functions.parsing import strict_int
-from spindle.operators.cube import data_cube, data_rollup
+from spindle.operators.cube import data_cube, data_rollup, iceberg_cube
 from spindle.operators.frequency import count_by_key, order_by_count, summarize_counts, top_k
+from spindle.operators.recommend import best_penalty, hits_of_popular, numbered_choices, recommended
 from spindle.operators.skew import heavy_keys, spread_join
 from spindle.session import run_dir
 from spindle.sources.schemas import BOOK_TABLES
@@ -260,27 +261,30 @@ FROM readers GROUP BY age
 """
 
 
-def ratings_cube_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cube of ratings over (reader country, book year): counts and mean rating.
+def ratings_in_context(ratings: DataFrame, readers: DataFrame, books: DataFrame) -> DataFrame:
+    """Ratings joined to the given columns of their reader and book, one row per pair.
 
-    Ratings are first reduced per (reader, book) to a row count, a rating
-    sum and a count of known ratings, which keeps the joins and the cube's
-    row expansion proportional to distinct pairs rather than rating rows;
-    the joins split heavy readers and books (see ``spread_join``).
+    Ratings are first reduced per (reader, book) to a row count ``k``, a rating
+    sum and a count of known ratings, which keeps the joins and what follows
+    proportional to distinct pairs rather than rating rows; the joins split
+    heavy readers and books (see ``spread_join``).
     """
-    ratings = _t(spark, data_dir, "ratings")
     pairs = ratings.groupBy("userid", "bookid").agg(
         F.count(F.lit(1)).alias("k"),
         F.sum("rating").alias("rating_sum"),
         F.count("rating").alias("rating_n"),
     )
-    readers = _t(spark, data_dir, "readers").select("userid", "country")
-    books = _t(spark, data_dir, "books").select("bookid", "year")
-    # Very active readers and much-rated books are spread over several tasks.
     by_reader = spread_join(pairs, readers, "userid", heavy_keys(ratings.select("userid"), "userid"))
-    joined = spread_join(by_reader, books, "bookid", heavy_keys(ratings.select("bookid"), "bookid"))
+    return spread_join(by_reader, books, "bookid", heavy_keys(ratings.select("bookid"), "bookid"))
+
+
+def ratings_cube_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cube of ratings over (reader country, book year): counts and mean rating."""
     cube = data_cube(
-        joined,
+        ratings_in_context(
+            _t(spark, data_dir, "ratings"),
+            _t(spark, data_dir, "readers").select("userid", "country"), _t(spark, data_dir, "books").select("bookid", "year"),
+        ),
         ["country", "year"],
         [
             F.sum("k").cast("bigint").alias("n_ratings"),
@@ -360,3 +364,91 @@ SELECT b.publisher, b.year,
 FROM ratings r JOIN books b ON r.bookid = b.bookid
 GROUP BY ROLLUP (b.publisher, b.year)
 """
+
+
+#: Dimensions of the cube over readers and books, in the order of its grouping ids.
+RATING_DIMENSIONS = ("country", "age", "year", "publisher", "titlewords", "authorwords")
+
+
+def ratings_iceberg_cube(spark: SparkSession, data_dir: str, least: int = 10) -> DataFrame:
+    """Counts and mean rating by all subsets of six dimensions, for groups of ``least`` ratings or more.
+
+    The mean of a few ratings says little, and most groups of a cube with many
+    dimensions are tiny: they are never built (see ``iceberg_cube``).
+    """
+    rows = ratings_in_context(
+        _t(spark, data_dir, "ratings"), typed_readers(_t(spark, data_dir, "readers")), _t(spark, data_dir, "books")
+    )
+    found = iceberg_cube(rows, list(RATING_DIMENSIONS), "k", ["rating_sum", "rating_n"], least)
+    return found.select(
+        *RATING_DIMENSIONS, "grouping_id", F.col("k").alias("n_ratings"),
+        F.try_divide("rating_sum", "rating_n").cast("double").alias("avg_rating"),
+    )
+
+
+RATINGS_ICEBERG_CUBE_SQL = """
+WITH r AS (
+  SELECT u.country, CASE WHEN regexp_matches(u.age, '^[0-9]{1,9}$') THEN CAST(u.age AS INTEGER) END AS age,
+    b.year, b.publisher, b.titlewords, b.authorwords, r.rating
+  FROM ratings r JOIN readers u ON r.userid = u.userid JOIN books b ON r.bookid = b.bookid)
+SELECT country, age, year, publisher, titlewords, authorwords,
+  CAST(grouping(country, age, year, publisher, titlewords, authorwords) AS INTEGER) AS grouping_id,
+  count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM r GROUP BY CUBE (country, age, year, publisher, titlewords, authorwords) HAVING count(*) >= 10
+"""
+
+
+#: Books on a reader's list.
+LIST_LENGTH = 10
+
+
+def recommend_books(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """``k`` books for every reader, none of which the reader has rated, as userid, rank, bookid, score.
+
+    Learned from who rated what: a rating says that someone chose the book, and
+    most ratings of 0 say no more than that. Only books of the table ``books`` are
+    recommended. Readers who rated none of them get the most popular ones, without a score.
+    """
+    books = _t(spark, data_dir, "books").select("bookid").distinct()
+    ratings = _t(spark, data_dir, "ratings").select("userid", "bookid")
+    choices = numbered_choices(ratings.join(books, "bookid", "left_semi"), "userid", "bookid")
+    readers = _t(spark, data_dir, "readers").select(F.col("userid").alias("user")).distinct()
+    learned = recommended(choices, k, regularised=best_penalty(choices, k), only=readers).select(
+        F.col("user").alias("userid"), F.col("place").cast("int").alias("rank"), F.col("item").alias("bookid"), "score"
+    )
+    popular = [r["item"] for r in choices.items.where(F.col("position") < k).orderBy("position").collect()]
+    if not popular:
+        return learned
+    new = readers.join(choices.users, "user", "left_anti").select(F.col("user").alias("userid"), F.posexplode(F.lit(popular)).alias("place", "bookid"))
+    return learned.unionByName(new.select("userid", (F.col("place") + 1).alias("rank"), "bookid", F.lit(None).cast("double").alias("score")))
+
+
+def recommendation_hit_rate(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+    """How many ratings kept from the model its lists find, next to lists of the most popular books.
+
+    A pair of reader and book is kept out if both ids end in the same digit. Each
+    reader with such a pair gets two lists of ``k`` books that other pairs have.
+    """
+    pairs = _t(spark, data_dir, "ratings").select(F.col("userid").alias("user"), F.col("bookid").alias("item")).distinct()
+    same_digit = F.abs(F.col("user")) % 10 == F.abs(F.col("item")) % 10
+    held_out = pairs.where(same_digit)
+    choices = numbered_choices(pairs.where(~same_digit), "user", "item")
+    found = recommended(choices, k, regularised=best_penalty(choices, k), only=held_out).join(held_out, ["user", "item"], "left_semi").count()
+    known = held_out.select("user").distinct().join(choices.users, "user", "left_anti")
+    # Readers without a learning pair get the popular books from the model, too.
+    found += held_out.join(known, "user", "left_semi").join(choices.items.where(F.col("position") < k), "item", "left_semi").count()
+    return held_out.agg(
+        F.countDistinct("user").alias("n_readers"), F.count(F.lit(1)).alias("n_held_out"),
+        F.lit(hits_of_popular(choices, held_out, k)).cast("long").alias("popular_hits"), F.lit(found).cast("long").alias("learned_hits"),
+    )
+
+
+POPULAR_HITS_SQL = """
+WITH p AS (SELECT DISTINCT userid, bookid, userid % 10 = bookid % 10 AS held FROM ratings),
+c AS (SELECT bookid, count(*) AS n FROM p WHERE NOT held GROUP BY 1),
+u AS (SELECT DISTINCT userid FROM p WHERE held),
+l AS (SELECT userid, bookid, row_number() OVER (PARTITION BY userid ORDER BY n DESC, bookid) AS place
+      FROM u CROSS JOIN c WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.userid = u.userid AND p.bookid = c.bookid AND NOT held))
+SELECT (SELECT count(*) FROM u), (SELECT count(*) FROM p WHERE held),
+  (SELECT count(*) FROM l JOIN p USING (userid, bookid) WHERE held AND place <= 10)
+"""

@@ -15,6 +15,8 @@ from pyspark.sql.window import Window
 
 from spindle.functions.dates import count_file_hour
 from spindle.functions.parsing import field, fields, is_digits, key_prefix
+from spindle.operators.cube import add_to_cube, stored_cube
+from spindle.operators.sketches import rolling_distinct, stored_sketches
 from spindle.session import run_dir
 from spindle.sources.delimited import read_lines, write_lines
 from spindle.sources.tables import read_table
@@ -158,15 +160,19 @@ WHERE rank <= 10
 """
 
 
-def hourly_views_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views and good lines per (UTC hour of the file, project prefix).
+def hourly_lines(lines: DataFrame) -> DataFrame:
+    """The good lines with the UTC ``hour`` of their file and the ``prefix`` of their project.
 
     Lines of a file whose name names no real hour are left out.
     """
-    good = good_count_lines(_lines(spark, data_dir).select("file", "line"))
-    hourly = good.select(count_file_hour("file").alias("hour"), key_prefix("project").alias("prefix"), "views")
+    good = good_count_lines(lines)
+    return good.select("*", count_file_hour("file").alias("hour"), key_prefix("project").alias("prefix")).where("hour is not null")
+
+
+def hourly_views_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and good lines per (UTC hour of the file, project prefix)."""
     return (
-        hourly.where(F.col("hour").isNotNull())
+        hourly_lines(_lines(spark, data_dir).select("file", "line"))
         .groupBy("hour", "prefix")
         .agg(F.sum("views").cast("bigint").alias("total_views"), F.count(F.lit(1)).alias("n_lines"))
     )
@@ -208,3 +214,56 @@ def text_lines_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 TEXT_LINES_ROUNDTRIP_SQL = "SELECT line FROM count_lines"
+
+
+VIEW_DIMENSIONS, VIEW_SUMS = ["prefix", "day", "hour_of_day"], ["total_views", "n_lines"]
+
+
+def views_cube_by_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Data cube of views over prefix, day and hour of day, kept in ``out_dir/cube`` and fed one batch per day of arrival.
+
+    Late lines may add to days that earlier batches brought. A batch reads its
+    own lines only (see ``add_to_cube``).
+    """
+    folder = f"{(out_dir or run_dir(spark, 'views_cube_by_batch')).rstrip('/')}/cube"
+    lines = _lines(spark, data_dir)
+    arrived = F.to_date("arrived_at")
+    for day in sorted(r.day for r in lines.select(arrived.alias("day")).distinct().collect()):
+        # Bounds on the column itself, unlike a condition on its date, reach the files' statistics.
+        batch = lines.where((F.col("arrived_at") >= F.lit(day)) & (F.col("arrived_at") < F.date_add(F.lit(day), 1)))
+        rows = hourly_lines(batch).select(
+            "prefix", F.to_date("hour").alias("day"), F.hour("hour").alias("hour_of_day"),
+            F.col("views").alias("total_views"), F.lit(1).cast("long").alias("n_lines"),
+        )
+        add_to_cube(rows, VIEW_DIMENSIONS, VIEW_SUMS, folder, str(day))
+    return stored_cube(spark, VIEW_DIMENSIONS, VIEW_SUMS, folder)
+
+
+VIEWS_CUBE_BY_BATCH_SQL = _GOOD_LINES_SQL + """,
+h AS (SELECT split_part(project, '.', 1) AS prefix, CAST(try_strptime(substr(file, 7, 11), '%Y%m%d-%H') AS TIMESTAMP) AS hour, views FROM g
+      WHERE regexp_matches(file, '^views-[0-9]{8}-[0-9]{2}0000$') AND try_strptime(substr(file, 7, 11), '%Y%m%d-%H') IS NOT NULL),
+d AS (SELECT prefix, CAST(hour AS DATE) AS day, CAST(hour(hour) AS INTEGER) AS hour_of_day, views FROM h)
+SELECT prefix, day, hour_of_day, CAST(grouping(prefix, day, hour_of_day) AS INTEGER) AS grouping_id,
+  CAST(sum(views) AS BIGINT) AS total_views, count(*) AS n_lines
+FROM d GROUP BY CUBE (prefix, day, hour_of_day) HAVING count(*) > 0
+"""
+
+
+def rolling_distinct_pages(spark: SparkSession, data_dir: str, hours: int = 24, out_dir: str | None = None) -> DataFrame:
+    """Distinct pages per prefix in every span of ``hours`` hours, estimated from one stored sketch per hour.
+
+    The sketches stay in ``out_dir/hourly_pages``; ``distinct_in_span`` answers any
+    other span from them without the lines.
+    """
+    folder = f"{(out_dir or run_dir(spark, 'rolling_distinct_pages')).rstrip('/')}/hourly_pages"
+    hourly = hourly_lines(_lines(spark, data_dir).select("file", "line"))
+    sketches = stored_sketches(hourly, "hour", "prefix", "page", folder)
+    return rolling_distinct(sketches, hours).select(F.col("hour"), F.col("key").alias("prefix"), F.col("n").alias("n_pages"))
+
+
+EXACT_ROLLING_DISTINCT_PAGES_SQL = _GOOD_LINES_SQL + """,
+h AS (SELECT DISTINCT split_part(project, '.', 1) AS prefix, page, CAST(try_strptime(substr(file, 7, 11), '%Y%m%d-%H') AS TIMESTAMP) AS hour FROM g
+      WHERE regexp_matches(file, '^views-[0-9]{8}-[0-9]{2}0000$') AND try_strptime(substr(file, 7, 11), '%Y%m%d-%H') IS NOT NULL),
+spans AS (SELECT prefix, page, hour + k * INTERVAL 1 HOUR AS hour FROM h, range(24) r(k))
+SELECT hour, prefix, count(DISTINCT page) AS n_pages FROM spans WHERE hour <= (SELECT max(hour) FROM h) GROUP BY 1, 2
+"""
