@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindle.plans import books, catalog, feeds, graphs, learning, pageviews, reports
+from spindle.plans import books, catalog, feeds, graphs, learning, pageviews, people, reports
 
 PLAN_MODULES = (catalog, books, pageviews, feeds, learning, graphs, reports)
 

@@ -31,6 +31,18 @@ def valid_date(year: Column, month: Column, day: Column) -> Column:
     return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def full_date(text: Column | str) -> Column:
+    """The date of ``5 March 1970``: a day in digits, a full month name and a year of four digits.
+
+    Null for anything else, and for dates that don't exist. Outer spaces and
+    runs of spaces make no difference.
+    """
+    tokens = F.split(F.trim(col_of(text)), " +", -1)
+    day, month, year = (F.get(tokens, i) for i in range(3))
+    fits = (F.size(tokens) == 3) & day.rlike(r"\A[0-9]{1,9}\z") & year.rlike(r"\A[0-9]{4}\z")
+    return F.when(fits, valid_date(year.try_cast("int"), month_number(month), day.try_cast("int")))
+
+
 def split_release_value(value: Column | str) -> dict[str, Column]:
     """Split ``Country:[day] [Month] year`` into its parts.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spindle.plans.catalog import PRODUCTION_COMPANY
 from spindle.session import run_dir
+from spindle.sources.stored import joined_in_place, store_by_key
 from spindle.sources.tables import read_table
 
 #: Which column refers to the ids of which table.
@@ -170,3 +171,35 @@ SELECT t.id, t.title, k.kind, t.production_year, coalesce(g.genres, []) AS genre
 FROM titles t LEFT JOIN kinds k ON t.kind_id = k.id LEFT JOIN genres g ON g.movie_id = t.id
 LEFT JOIN credits c ON c.movie_id = t.id LEFT JOIN companies m ON m.movie_id = t.id
 """
+
+
+#: The large tables with a title's id, and their column for it.
+TITLE_TABLES = {"title": "id", "movie_info": "movie_id", "cast_info": "movie_id", "movie_companies": "movie_id"}
+
+
+def store_catalog_by_title(spark: SparkSession, data_dir: str, out_dir: str | None = None, prefix: str = "by_title_", buckets: int | None = None) -> DataFrame:
+    """Store the four large title tables for good, laid out by title id, and count the rows whose title exists.
+
+    Each becomes a table named ``prefix`` and its own name, with its files in
+    ``out_dir``. Jobs that join them by title then move no rows, which pays as soon
+    as two jobs do (see ``joined_in_place``). Rows are stored as they are. A further
+    run replaces the tables. ``buckets`` is the session's number of shuffle
+    partitions by default.
+    """
+    folder = (out_dir or run_dir(spark, "store_catalog_by_title")).rstrip("/")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for name, key in TITLE_TABLES.items():
+        store_by_key(read_table(spark, data_dir, name), prefix + name, key, buckets, f"{folder}/{name}")
+    report = None
+    for name, key in TITLE_TABLES.items():
+        rows = spark.table(prefix + name).agg(F.count(F.lit(1)).alias("n_rows"))
+        matched = joined_in_place(spark, prefix + name, key, prefix + "title", "id", "left_semi").agg(F.count(F.lit(1)).alias("n_matched"))
+        line = rows.join(matched).select(F.lit(name).alias("table_name"), "n_rows", "n_matched")
+        report = line if report is None else report.unionByName(line)
+    return report
+
+
+STORE_CATALOG_BY_TITLE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS n_rows, count(*) FILTER ({key} IN (SELECT id FROM title)) AS n_matched FROM {name}"
+    for name, key in TITLE_TABLES.items()
+)
