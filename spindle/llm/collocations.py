@@ -16,7 +16,6 @@ size, which may let rare prefixes through but never stops a frequent one.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -35,8 +34,10 @@ _ENDS = b".,;:!?\n\x0b\x0c\r"
 _FOLD = bytes.maketrans(bytes(range(65, 91)) + _ENDS, bytes(range(97, 123)) + END * len(_ENDS))
 
 #: Words that a task counts before it hands its stripes on, and bytes of a text taken at a time.
-CHUNK_WORDS = 1_500_000
+CHUNK_WORDS = 5_000_000
 CHUNK_BYTES = 4_000_000
+#: Different words after which a task starts to number them anew.
+MOST_WORDS = 1_000_000
 #: Bits of the largest table of frequent phrases (32 MB), in blocks of 8 KB.
 MOST_BITS = 2**28
 BLOCK_BITS = 2**16
@@ -113,57 +114,54 @@ class _Stripes:
             )
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list[bytes]]]:
-    """The words of a task's texts by language, about ``CHUNK_WORDS`` at a time."""
-    held, size = {}, 0
+class _Words(dict):
+    """Numbers for the words that a task meets; 0 is ``END``."""
+
+    def __init__(self):
+        super().__init__({END: 0})
+        self.words = [b""]
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self.words)
+        self.words.append(word)
+        return number
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Words, dict[str, np.ndarray]]]:
+    """The numbered words of a task's texts by language, about ``CHUNK_WORDS`` at a time."""
+    known, held, size = _Words(), {}, 0
     for batch in batches:
         for lang, raw in zip(batch.column(0).to_pylist(), batch.column(1)):
             for words in pieces(raw.as_py()):
-                held.setdefault(lang, []).extend(words)
+                held.setdefault(lang, []).append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
                 size += len(words)
                 if size >= CHUNK_WORDS:
-                    yield held
+                    yield known, {own: np.concatenate(parts) for own, parts in held.items()}
                     held, size = {}, 0
-    yield held
+                    if len(known) > MOST_WORDS:
+                        known = _Words()
+    yield known, {own: np.concatenate(parts) for own, parts in held.items()}
 
 
 def _single_words(parts: int):
     """The stripes of the empty prefix, cut into ``parts`` by the next word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
+        for known, chunk in _chunks(batches):
             out = _Stripes()
-            for lang, words in chunk.items():
-                counted = Counter(words)
-                del counted[END]
-                dealt = {}
-                for word in counted:
-                    dealt.setdefault(crc32(word) % parts, []).append(word)
-                for part, own in dealt.items():
-                    out.add(lang, b"", part, own, np.array([counted[word] for word in own]))
+            for lang, ids in chunk.items():
+                counts = np.bincount(ids)
+                counts[0] = 0
+                own = np.flatnonzero(counts)
+                part = np.array([crc32(known.words[i]) % parts for i in own], np.int64)
+                for number in np.unique(part).tolist():
+                    here = own[part == number]
+                    out.add(lang, b"", number, [known.words[i] for i in here], counts[here])
             yield from out.batches()
 
     return run
 
 
-class _Numbers(dict):
-    """Numbers for the frequent words that a task meets; 0 for all others."""
-
-    def __init__(self, frequent: Frequent):
-        super().__init__({END: 0})
-        self.frequent, self.words, self.hashes = frequent, [b""], [np.uint64(0)]
-
-    def __missing__(self, word: bytes) -> int:
-        value = word_hashes([word])
-        number = 0
-        if self.frequent.has(run_hashes(value, 1))[0]:
-            number = len(self.words)
-            self.words.append(word)
-            self.hashes.append(value[0])
-        self[word] = number
-        return number
-
-
 def _extensions(lengths: range, words: Frequent, pairs: Frequent | None, wide: dict[tuple[str, bytes], int]):
     """The stripes of all prefixes of ``lengths`` words that can be frequent.
 
@@ -173,16 +171,14 @@ def _extensions(lengths: range, words: Frequent, pairs: Frequent | None, wide: d
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = _Numbers(words)
-        for chunk in _chunks(batches):
-            if len(numbers) > 2_000_000:
-                numbers = _Numbers(words)
-            out = _Stripes()
-            for lang, tokens in chunk.items():
-                if len(tokens) < 2:
+        for known, chunk in _chunks(batches):
+            out, hashes = _Stripes(), word_hashes(known.words)
+            kept = np.where(words.has(run_hashes(hashes, 1)), np.arange(len(hashes)), 0)
+            kept[0] = 0
+            for lang, numbers in chunk.items():
+                if len(numbers) < 2:
                     continue
-                ids = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
-                hashes = np.array(numbers.hashes, np.uint64)
+                ids = kept[numbers]
                 linked = (ids[:-1] > 0) & (ids[1:] > 0)
                 if pairs:
                     linked[linked] = pairs.has(run_hashes(hashes[ids], 2)[linked])
@@ -201,16 +197,16 @@ def _extensions(lengths: range, words: Frequent, pairs: Frequent | None, wide: d
                         nexts = self_and_next & 0xFFFFFFFF
                         for low, high in zip(bounds[:-1], bounds[1:]):
                             start = begins[first[low]]
-                            prefix = [numbers.words[i] for i in ids[start : start + length]]
+                            prefix = [known.words[i] for i in ids[start : start + length]]
                             own, own_counts = nexts[low:high], counts[low:high]
                             parts = wide.get((lang, b" ".join(prefix[:2])), 1)
                             if parts == 1:
-                                out.add(lang, b" ".join(prefix), 0, [numbers.words[i] for i in own], own_counts)
+                                out.add(lang, b" ".join(prefix), 0, [known.words[i] for i in own], own_counts)
                                 continue
                             part = hashes[own] % np.uint64(parts)
                             for number in np.unique(part):
                                 here = part == number
-                                out.add(lang, b" ".join(prefix), int(number), [numbers.words[i] for i in own[here]], own_counts[here])
+                                out.add(lang, b" ".join(prefix), int(number), [known.words[i] for i in own[here]], own_counts[here])
             yield from out.batches()
 
     return run
@@ -220,7 +216,7 @@ def _merge(least: int):
     """Add up the partial stripes of each prefix, which come one after another."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, stripe, rows = None, Counter(), []
+        key, stripe, rows = None, {}, []
 
         def closed() -> dict:
             frequent = [(word, count) for word, count in stripe.items() if word and count >= least]
@@ -238,9 +234,10 @@ def _merge(least: int):
                 if (lang, prefix, part) != key:
                     if key:
                         rows.append(closed())
-                    key, stripe = (lang, prefix, part), Counter()
+                    key, stripe = (lang, prefix, part), {}
+                so_far = stripe.get
                 for word, count in zip(words.split(b" "), np.frombuffer(counts, np.int64).tolist()):
-                    stripe[word] += count
+                    stripe[word] = so_far(word, 0) + count
             yield pa.RecordBatch.from_pylist(rows, schema)
             rows = []
         if key:
