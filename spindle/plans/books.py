@@ -15,7 +15,7 @@ from spindle.operators.cube import data_cube, data_rollup, iceberg_cube
 from spindle.operators.frequency import count_by_key, order_by_count, summarize_counts, top_k
 from spindle.operators.recommend import best_penalty, hits_of_popular, numbered_choices, recommended
 from spindle.operators.skew import heavy_keys, spread_join
-from spindle.session import run_dir
+from spindle.session import reliable_checkpoint, run_dir
 from spindle.sources.schemas import BOOK_TABLES
 from spindle.sources.tables import read_table
 
@@ -208,10 +208,11 @@ def mean_rater_age_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
     reader) so repeated rows collapse before the join with readers.
     """
     ratings = _t(spark, data_dir, "ratings")
-    pairs = ratings.groupBy("bookid", "userid").agg(F.count(F.lit(1)).alias("k"))
+    # Counted once: the pairs are joined, and also tell which readers are heavy.
+    pairs = reliable_checkpoint(ratings.groupBy("bookid", "userid").agg(F.count(F.lit(1)).alias("k")))
     ages = typed_readers(_t(spark, data_dir, "readers")).where(F.col("age").isNotNull()).select("userid", "age")
     # A reader with a large share of all ratings is spread over several tasks.
-    terms = spread_join(pairs, ages, "userid", heavy_keys(ratings.select("userid"), "userid"))
+    terms = spread_join(pairs, ages, "userid", heavy_keys(pairs, "userid"))
     per_book = terms.groupBy("bookid").agg(
         F.sum(F.col("age").cast("bigint") * F.col("k")).alias("age_sum"),
         F.sum("k").cast("bigint").alias("n_terms"),
@@ -269,13 +270,13 @@ def ratings_in_context(ratings: DataFrame, readers: DataFrame, books: DataFrame)
     proportional to distinct pairs rather than rating rows; the joins split
     heavy readers and books (see ``spread_join``).
     """
-    pairs = ratings.groupBy("userid", "bookid").agg(
+    pairs = reliable_checkpoint(ratings.groupBy("userid", "bookid").agg(
         F.count(F.lit(1)).alias("k"),
         F.sum("rating").alias("rating_sum"),
         F.count("rating").alias("rating_n"),
-    )
-    by_reader = spread_join(pairs, readers, "userid", heavy_keys(ratings.select("userid"), "userid"))
-    return spread_join(by_reader, books, "bookid", heavy_keys(ratings.select("bookid"), "bookid"))
+    ))
+    by_reader = spread_join(pairs, readers, "userid", heavy_keys(pairs, "userid"))
+    return spread_join(by_reader, books, "bookid", heavy_keys(pairs, "bookid"))
 
 
 def ratings_cube_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
