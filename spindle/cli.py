@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spindle.plans import books, catalog, feeds, graphs, learning, pageviews, people, reports
 
-PLAN_MODULES = (catalog, books, pageviews, feeds, learning, graphs, reports)
+PLAN_MODULES = (catalog, books, pageviews, feeds, learning, graphs, reports, people)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
