@@ -8,8 +8,8 @@ tells three things: its entries are the counts of all one-word extensions, its
 sum is the count of the prefix, and its largest entry shows whether a longer
 phrase occurs as often as the prefix does.
 
-The texts are read three times: for the empty prefix (single words), for
-prefixes of one word, and for all longer ones. Each time only prefixes that can
+The texts are read four times: for the empty prefix (single words), for
+prefixes of one word, of two, and of more. Each time only prefixes that can
 still be frequent are counted. They are recognised by a table of bits of bounded
 size, which may let rare prefixes through but never stops a frequent one.
 """
@@ -162,51 +162,51 @@ def _single_words(parts: int):
     return run
 
 
-def _extensions(lengths: range, words: Frequent, pairs: Frequent | None, wide: dict[tuple[str, bytes], int]):
+def _extensions(lengths: range, frequent: Frequent, wide: dict[tuple[str, bytes], int]):
     """The stripes of all prefixes of ``lengths`` words that can be frequent.
 
-    ``pairs`` are the frequent pairs, if known: all neighbours in a frequent
-    phrase are one. ``wide`` says into how many parts the stripe of a very
-    common prefix is cut, so that no task has to merge all of it.
+    ``frequent`` has the runs of ``lengths.start`` words that are. A longer prefix
+    can only be frequent if all such runs inside it are. ``wide`` says into how many
+    parts the stripe of a very common run is cut, so that no task has to merge all of it.
     """
+    width = lengths.start
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for known, chunk in _chunks(batches):
             out, hashes = _Stripes(), word_hashes(known.words)
-            kept = np.where(words.has(run_hashes(hashes, 1)), np.arange(len(hashes)), 0)
-            kept[0] = 0
-            for lang, numbers in chunk.items():
-                if len(numbers) < 2:
+            for lang, ids in chunk.items():
+                if len(ids) <= width:
                     continue
-                ids = kept[numbers]
-                linked = (ids[:-1] > 0) & (ids[1:] > 0)
-                if pairs:
-                    linked[linked] = pairs.has(run_hashes(hashes[ids], 2)[linked])
-                # Where a run of ``length`` words begins, and a number for each distinct run.
-                begins = np.flatnonzero(ids)
-                run_of = ids[begins]
+                ids = ids.astype(np.int64)
+                # Where a frequent run of ``width`` words begins; none contains the end of a piece.
+                going = frequent.has(run_hashes(hashes[ids], width))
+                for place in range(width):
+                    going &= ids[place : len(ids) - width + 1 + place] > 0
+                begins = np.flatnonzero(going)
+                # A number for each distinct run, word by word.
+                run_of = np.zeros(len(begins), np.int64)
                 for length in range(1, lengths.stop):
-                    if length > 1:
-                        going = linked[begins + length - 2]
-                        begins = begins[going]
-                        run_of = np.unique(run_of[going] << 32 | ids[begins + length - 1], return_inverse=True)[1]
-                    if length in lengths and len(begins):
-                        after = np.where(linked[begins + length - 1], ids[begins + length], 0)
-                        self_and_next, first, counts = np.unique(run_of << 32 | after, return_index=True, return_counts=True)
-                        bounds = np.flatnonzero(np.diff(self_and_next >> 32, prepend=-1, append=-1))
-                        nexts = self_and_next & 0xFFFFFFFF
-                        for low, high in zip(bounds[:-1], bounds[1:]):
-                            start = begins[first[low]]
-                            prefix = [known.words[i] for i in ids[start : start + length]]
-                            own, own_counts = nexts[low:high], counts[low:high]
-                            parts = wide.get((lang, b" ".join(prefix[:2])), 1)
-                            if parts == 1:
-                                out.add(lang, b" ".join(prefix), 0, [known.words[i] for i in own], own_counts)
-                                continue
-                            part = hashes[own] % np.uint64(parts)
-                            for number in np.unique(part):
-                                here = part == number
-                                out.add(lang, b" ".join(prefix), int(number), [known.words[i] for i in own[here]], own_counts[here])
+                    if length > width:
+                        longer = going[begins + length - width]
+                        begins, run_of = begins[longer], run_of[longer]
+                    run_of = np.unique(run_of << 32 | ids[begins + length - 1], return_inverse=True)[1]
+                    if length not in lengths or not len(begins):
+                        continue
+                    after = np.where(going[begins + length - width + 1], ids[begins + length], 0)
+                    run_and_next, first, counts = np.unique(run_of << 32 | after, return_index=True, return_counts=True)
+                    nexts, bounds = run_and_next & 0xFFFFFFFF, np.flatnonzero(np.diff(run_and_next >> 32, prepend=-1, append=-1))
+                    for low, high in zip(bounds[:-1], bounds[1:]):
+                        start = begins[first[low]]
+                        prefix = [known.words[i] for i in ids[start : start + length]]
+                        own, own_counts = nexts[low:high], counts[low:high]
+                        parts = wide.get((lang, b" ".join(prefix[:width])), 1)
+                        if parts == 1:
+                            out.add(lang, b" ".join(prefix), 0, [known.words[i] for i in own], own_counts)
+                            continue
+                        part = hashes[own] % np.uint64(parts)
+                        for number in np.unique(part):
+                            here = part == number
+                            out.add(lang, b" ".join(prefix), int(number), [known.words[i] for i in own[here]], own_counts[here])
             yield from out.batches()
 
     return run
@@ -292,23 +292,23 @@ def collocations(
         """Phrases with more than a partition's share of all words: fewer than there are partitions."""
         return {(r.lang, r.phrase.encode()): min(parts, 1 + r.a // bound) for r in phrases.where(F.col("a") > bound).collect()}
 
-    words = _extended(empty)
-    known, hot = frequent_table(words, 1), wide(words)
-    by_word = _stripes(texts.mapInArrow(_extensions(range(1, 2), known, None, hot), _STRIPE), least)
-    candidates, stripes = _extended(by_word), by_word
-    if longest > 2:
-        pairs = frequent_table(candidates, 2)
-        by_run = _stripes(texts.mapInArrow(_extensions(range(2, longest), known, pairs, wide(candidates)), _STRIPE), least)
-        candidates, stripes = candidates.unionByName(_extended(by_run)), by_word.unionByName(by_run)
+    found, phrases, stripes = _extended(empty), None, None
+    # One word, two words, and then all longer prefixes at once: few runs are left by then.
+    for lengths in (range(1, 2), range(2, 3), range(3, longest)):
+        if lengths.start < longest:
+            partial = texts.mapInArrow(_extensions(range(lengths.start, min(lengths.stop, longest)), frequent_table(found, lengths.start), wide(found)), _STRIPE)
+            merged = _stripes(partial, least)
+            found = _extended(merged)
+            phrases, stripes = (found, merged) if phrases is None else (phrases.unionByName(found), stripes.unionByName(merged))
 
     # The sum and the largest entry of each stripe: the prefix's own count, and that of its best extension.
     prefixes = stripes.groupBy("lang", F.col("prefix").alias("phrase")).agg(
         F.sum("total").alias("f"), F.max(F.array_max("entries.a")).alias("to_the_right")
     )
     parts_of = F.split("phrase", " ")
-    to_the_left = candidates.groupBy("lang", F.array_join(F.slice(parts_of, 2, longest), " ").alias("phrase")).agg(F.max("a").alias("to_the_left"))
+    to_the_left = phrases.groupBy("lang", F.array_join(F.slice(parts_of, 2, longest), " ").alias("phrase")).agg(F.max("a").alias("to_the_left"))
     alone = (
-        candidates.join(prefixes.select("lang", "phrase", "to_the_right"), ["lang", "phrase"], "left").join(to_the_left, ["lang", "phrase"], "left")
+        phrases.join(prefixes.select("lang", "phrase", "to_the_right"), ["lang", "phrase"], "left").join(to_the_left, ["lang", "phrase"], "left")
         .where("coalesce(greatest(to_the_left, to_the_right), 0) < a")
     )
     cuts = alone.select("lang", "phrase", "a", F.explode(F.sequence(F.lit(1), F.size(parts_of) - 1)).alias("k")).select(
