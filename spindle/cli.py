@@ -16,9 +16,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spindle.plans import books, catalog, feeds, graphs, learning, pageviews, people, reports
+from spindle.plans import books, catalog, facts, feeds, graphs, learning, pageviews, people, reports
 
-PLAN_MODULES = (catalog, books, pageviews, feeds, learning, graphs, reports, people)
+PLAN_MODULES = (catalog, books, pageviews, feeds, learning, graphs, reports, people, facts)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -267,3 +267,30 @@ h AS (SELECT DISTINCT split_part(project, '.', 1) AS prefix, page, CAST(try_strp
 spans AS (SELECT prefix, page, hour + k * INTERVAL 1 HOUR AS hour FROM h, range(24) r(k))
 SELECT hour, prefix, count(DISTINCT page) AS n_pages FROM spans WHERE hour <= (SELECT max(hour) FROM h) GROUP BY 1, 2
 """
+
+
+def daily_page_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One lasting record per page and day, with its total and its views by hour.
+
+    Written to ``out_dir/archive`` with a folder for each day, so that a day can be
+    read or replaced alone. Late lines count for the day of their file.
+    """
+    hourly = (
+        hourly_lines(_lines(spark, data_dir).select("file", "line"))
+        .groupBy(F.to_date("hour").alias("day"), "project", "page", F.hour("hour").alias("hour_of_day")).agg(F.sum("views").alias("views"))
+    )
+    pages = hourly.groupBy("day", "project", "page").agg(
+        F.sum("views").alias("total_views"), F.sort_array(F.collect_list(F.struct("hour_of_day", "views"))).alias("hourly_views")
+    )
+    path = f"{(out_dir or run_dir(spark, 'daily_page_archive')).rstrip('/')}/archive"
+    pages.repartition("day", F.pmod(F.xxhash64("page"), F.lit(8))).write.partitionBy("day").parquet(path)
+    return spark.read.schema(pages.schema).parquet(path).select(pages.columns)
+
+
+DAILY_PAGE_ARCHIVE_SQL = _GOOD_LINES_SQL + """,
+h AS (SELECT project, page, CAST(try_strptime(substr(file, 7, 11), '%Y%m%d-%H') AS TIMESTAMP) AS hour, sum(views) AS views FROM g
+      WHERE regexp_matches(file, '^views-[0-9]{8}-[0-9]{2}0000$') AND try_strptime(substr(file, 7, 11), '%Y%m%d-%H') IS NOT NULL GROUP BY ALL)
+SELECT CAST(hour AS DATE) AS day, project, page, CAST(sum(views) AS BIGINT) AS total_views,
+  list({'hour_of_day': CAST(hour(hour) AS INTEGER), 'views': CAST(views AS BIGINT)} ORDER BY hour) AS hourly_views
+FROM h GROUP BY 1, 2, 3
+"""
