@@ -66,16 +66,22 @@ def _read_sink(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def read_appended(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """All rows appended to a batch-folder sink, or those of the batches ``before`` a number."""
-    rows = _read_sink(spark, path)
+def _typed(spark: SparkSession, rows: DataFrame | None, schema: StructType) -> DataFrame:
     if rows is None:
         return spark.createDataFrame([], schema)
-    if before is not None:
-        rows = rows.where(F.col(BATCH) < before)
     return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows appended to a batch-folder sink."""
+    return _typed(spark, _read_sink(spark, path), schema)
+
+
+def read_batch(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
+    """The rows that one micro-batch wrote; none if there was no such batch."""
+    return _typed(spark, _read_sink(spark, f"{path}/{BATCH}={batch_id}"), schema)
+
+
 def _snapshots(path: str) -> str:
     return f"{path.rstrip('/')}_snapshots"
 

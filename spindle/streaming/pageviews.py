@@ -19,7 +19,7 @@ from spindle.functions.dates import count_file_hour
 from spindle.functions.parsing import key_prefix
 from spindle.plans.pageviews import bad_count_lines, classify_count_lines, good_count_lines
 from spindle.sources.schemas import simple_schema
-from spindle.streaming.common import batch_writer, read_appended, start, write_batch
+from spindle.streaming.common import batch_writer, read_appended, read_batch, start, write_batch
 from spindle.streaming.totals import read_totals, start_running_totals
 
 VIEWS_BY_KEY_SCHEMA = simple_schema("project string, total_views bigint")
@@ -63,12 +63,15 @@ def _store_hourly_batch(lines: DataFrame, batch_id: int, out_dir: str, delay_hou
     """Add one micro-batch: its partial sums, its late lines, and the hours that it closes.
 
     Every output is a folder per micro-batch, made from this batch and the
-    folders of earlier ones, so running a batch again gives the same files.
+    folders of the one before, so running a batch again gives the same files
+    and a long stream gets no slower. What is handed on from batch to batch is
+    the newest arrival so far, and the sums of the hours that are still open.
     """
     spark = lines.sparkSession
-    earlier = read_appended(spark, f"{out_dir}/clock", CLOCK_SCHEMA, before=batch_id).agg(F.max("arrived_at")).first()[0]
-    write_batch(lines.agg(F.max("arrived_at").alias("arrived_at")), f"{out_dir}/clock", batch_id)
-    now = read_appended(spark, f"{out_dir}/clock", CLOCK_SCHEMA, before=batch_id + 1).agg(F.max("arrived_at")).first()[0]
+    before = read_batch(spark, f"{out_dir}/clock", CLOCK_SCHEMA, batch_id - 1)
+    earlier = before.agg(F.max("arrived_at")).first()[0]
+    write_batch(lines.select("arrived_at").unionByName(before).agg(F.max("arrived_at").alias("arrived_at")), f"{out_dir}/clock", batch_id)
+    now = read_batch(spark, f"{out_dir}/clock", CLOCK_SCHEMA, batch_id).first()[0]
 
     def closed(at: datetime | None) -> Column:
         """Whether an hour's rows are final when the newest arrival is ``at``."""
@@ -83,12 +86,13 @@ def _store_hourly_batch(lines: DataFrame, batch_id: int, out_dir: str, delay_hou
         F.sum("views").cast("bigint").alias("total_views"), F.count(F.lit(1)).alias("n_lines")
     )
     write_batch(parts, f"{out_dir}/parts", batch_id)
-    finals = (
-        read_appended(spark, f"{out_dir}/parts", PARTS_SCHEMA, before=batch_id + 1)
-        .where(F.col("counts") & closed(now) & ~closed(earlier)).groupBy("hour", "prefix")
+    counted = read_batch(spark, f"{out_dir}/parts", PARTS_SCHEMA, batch_id).where("counts").drop("counts")
+    sums = (
+        read_batch(spark, f"{out_dir}/open", HOURLY_SCHEMA, batch_id - 1).unionByName(counted).groupBy("hour", "prefix")
         .agg(F.sum("total_views").cast("bigint").alias("total_views"), F.sum("n_lines").cast("bigint").alias("n_lines"))
     )
-    write_batch(finals, f"{out_dir}/hourly", batch_id)
+    write_batch(sums.where(~closed(now)), f"{out_dir}/open", batch_id)
+    write_batch(sums.where(closed(now)), f"{out_dir}/hourly", batch_id)
 
 
 def start_hourly_views(lines: DataFrame, out_dir: str, checkpoint: str, delay_hours: int = 1,
