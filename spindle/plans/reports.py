@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.plans.catalog import PRODUCTION_COMPANY
-from spindle.session import run_dir
+from spindle.session import reliable_checkpoint, run_dir
 from spindle.sources.stored import joined_in_place, store_by_key
 from spindle.sources.tables import read_table
 
@@ -34,7 +34,7 @@ def catalog_reference_check(spark: SparkSession, data_dir: str, out_dir: str | N
     The rows that hold them are written as JSON text to
     ``out_dir/dangling``, in a sub-folder for each table and column. Values
     are counted before they are looked up, so an id with very many rows is
-    looked up once.
+    looked up once. The rows are then found by the few ids that point nowhere.
     """
     reports, dangling = [], []
     for table, column, target in REFERENCES:
@@ -42,9 +42,11 @@ def catalog_reference_check(spark: SparkSession, data_dir: str, out_dir: str | N
         ids = read_table(spark, data_dir, target).select(F.col("id").alias("value")).where("value is not null").distinct()
         marks = (F.lit(table).alias("table_name"), F.lit(column).alias("column_name"))
         lost = F.col("value").isNotNull() & F.col("known").isNull()
+        counted = reliable_checkpoint(
+            rows.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n")).join(ids.withColumn("known", F.lit(True)), "value", "left")
+        )
         reports.append(
-            rows.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
-            .join(ids.withColumn("known", F.lit(True)), "value", "left")
+            counted
             .agg(
                 F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
                 F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
@@ -54,7 +56,7 @@ def catalog_reference_check(spark: SparkSession, data_dir: str, out_dir: str | N
             .select(*marks, F.lit(target).alias("refers_to"), "n_rows", "n_null", "n_dangling", "n_dangling_ids")
         )
         dangling.append(
-            rows.where(F.col(column).isNotNull()).join(ids, rows[column] == ids["value"], "left_anti")
+            rows.join(counted.where(lost).select("value"), rows[column] == F.col("value"), "left_semi")
             .select(*marks, F.to_json(F.struct(*rows.columns)).alias("row"))
         )
     report, quarantine = reports[0], dangling[0]
