@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+#: Possessive: such a group is matched in a loop, however long the domain; others are matched by recursion.
+EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ADDRESS = rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)"
 DATE = r"(?<![\w-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\w-])"
 CARD = r"(?<![\w-])(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?![\w-])"
@@ -54,8 +55,8 @@ def permuted_pair(key: str, left: Column, right: Column, sizes: tuple[int, int])
 def _shifted(key: str, number: Column, half: Column, other: Column) -> Column:
     """Shift each letter and digit of a half within its kind, by the keyed hash of the other half."""
 
-    def one(char: Column, place: Column) -> Column:
-        amount = _number(key, number * 1000 + place, other)
+    def one(char: Column, place: Column, digest: Column) -> Column:
+        amount = _number(key, place, digest)
         code = F.ascii(char)
         turned = lambda first, size: F.chr((code - first + amount) % size + first)
         return (
@@ -63,7 +64,9 @@ def _shifted(key: str, number: Column, half: Column, other: Column) -> Column:
             .when(char.rlike("^[A-Z]$"), turned(65, 26)).otherwise(char)
         )
 
-    return F.array_join(F.transform(_chars(half), one), "")
+    # As the element of an array, the other half's hash is worked out once and not for every character.
+    digests = F.array(F.sha2(F.concat_ws("|", F.lit(key), number.cast("string"), other), 256))
+    return F.transform(digests, lambda digest: F.array_join(F.transform(_chars(half), lambda c, n: one(c, n, digest)), ""))[0]
 
 
 def permuted_text(key: str, value: Column) -> Column:
@@ -94,15 +97,31 @@ def _refilled(shape: Column, digits: Column) -> Column:
     )
 
 
+def _moved(key: str, day: Column) -> Column:
+    """The pseudonym of a day, both counted from 1900."""
+    place = F.pmod(day, F.lit(_DAYS[0] * _DAYS[1]))
+    pair = permuted_pair(key, F.floor(place / _DAYS[1]), place % _DAYS[1], _DAYS)
+    return (day - place + pair["left"] * _DAYS[1] + pair["right"]).cast("int")
+
+
 def _date(key: str, value: Column) -> Column:
-    """The pseudonym of a date, null if the date does not exist."""
-    result = F.lit(None).cast("string")
+    """The pseudonym of a date, null if the date does not exist.
+
+    A date with slashes is read day first if it can be. One that can't moves
+    on until it lands on a day that can't either: then no two dates get one pseudonym.
+    """
+    start, result = F.lit("1900-01-01").cast("date"), F.lit(None).cast("string")
     for shape, pattern in ((r"^\d{2}/", "MM/dd/yyyy"), (r"^\d{2}/", "dd/MM/yyyy"), (r"^\d{2}\.", "dd.MM.yyyy"), (r"^\d{4}-", "yyyy-MM-dd")):
-        day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), F.lit("1900-01-01").cast("date"))
-        place = F.pmod(day, F.lit(_DAYS[0] * _DAYS[1]))
-        pair = permuted_pair(key, F.floor(place / _DAYS[1]), place % _DAYS[1], _DAYS)
-        moved = F.date_add(F.lit("1900-01-01").cast("date"), (day - place + pair["left"] * _DAYS[1] + pair["right"]).cast("int"))
-        result = F.when(value.rlike(shape) & day.isNotNull(), F.date_format(moved, pattern)).otherwise(result)
+        day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), start)
+        if pattern.startswith("MM"):
+            # Three of five days are after the 12th, so 60 moves always do.
+            moved = F.aggregate(
+                F.sequence(F.lit(1), F.lit(60)), _moved(key, day),
+                lambda now, _: F.when(F.dayofmonth(F.date_add(start, now)) > 12, now).otherwise(_moved(key, now)),
+            )
+        else:
+            moved = _moved(key, day)
+        result = F.when(value.rlike(shape) & day.isNotNull(), F.date_format(F.date_add(start, moved), pattern)).otherwise(result)
     return result
 
 
