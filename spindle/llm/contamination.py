@@ -57,6 +57,19 @@ def best_overlap(equal: np.ndarray) -> tuple[int, int, int]:
     return start, end, int(equal[start:end].sum())
 
 
+def overlaps(equal: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
+    """All separate stretches with ``least`` equal words or more: the best one, then those before and after it."""
+    parts = [(0, len(equal))]
+    while parts:
+        low, high = parts.pop()
+        if high - low < least:
+            continue
+        first, last, n_equal = best_overlap(equal[low:high])
+        if n_equal >= least:
+            yield low + first, low + last, n_equal
+            parts += [(low, low + first), (low + last, high)]
+
+
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tokens = [word_hashes(words(raw)) for raw in batch.column(1).to_pylist()]
@@ -146,8 +159,7 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low, high = max(0, -shift), min(len(item), len(doc) - shift)
             if high <= low:
                 continue
-            first, last, equal = best_overlap(item[low:high] == doc[low + shift : high + shift])
-            if equal >= min(LEAST_WORDS, len(item)):
+            for first, last, equal in overlaps(item[low:high] == doc[low + shift : high + shift], min(LEAST_WORDS, len(item))):
                 found.append((doc_id, item_id, start + low + shift + first, last - first, equal, len(item)))
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * 6)],
