@@ -26,6 +26,8 @@ PREFIX = 64
 COMPARED_SHARE = 0.1
 COMPARED_LEAST = 300
 BLOCK = 4096
+#: Cosines that agree in so many decimals are a tie: vectors of one direction differ by rounding only.
+TIE_DIGITS = 12
 
 
 def _usable(vector: Column) -> Column:
@@ -72,13 +74,16 @@ def _search(pivots: np.ndarray, k: int):
                     (part.values.field(0), _units(np.stack(part.values.field(1).to_numpy(zero_copy_only=False)).astype(float)))
                     for part in (queries, rows)
                 )
+                # In the order of their smallest ids, so that equal vectors are taken by id.
+                by_id = np.argsort([own[0].as_py() for own in ids], kind="stable")
+                ids, vectors = ids.take(pa.array(by_id)), vectors[by_id]
                 files = InvertedFiles(nearest_pivots(vectors, pivots), len(pivots))
                 compared = min(len(vectors), max(COMPARED_LEAST, k, int(COMPARED_SHARE * len(vectors))))
                 for query_id, unit, order in zip(query_ids.to_pylist(), asked, nearest_pivots(asked, pivots)):
-                    near = np.argpartition(-files.likeness(order), compared - 1)[:compared]
+                    near = np.sort(np.argsort(-files.likeness(order), kind="stable")[:compared])
                     scores = vectors[near] @ unit
                     # Copies of the query's own vector hold its id, so one more is kept than asked for.
-                    best = np.argpartition(-scores, min(k, len(near) - 1))[: k + 1]
+                    best = np.argsort(-np.round(scores, TIE_DIGITS), kind="stable")[: k + 1]
                     found[0] += [query_id] * len(best)
                     found[1] += ids.take(pa.array(near[best])).to_pylist()
                     found[2] += scores[best].tolist()
@@ -141,5 +146,5 @@ def nearest_neighbours(
         .mapInArrow(_search(pivots, k), "query_id long, vec_ids array<long>, score double")
         .select("query_id", "score", F.explode("vec_ids").alias("vec_id")).where("vec_id <> query_id")
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", TIE_DIGITS)), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
