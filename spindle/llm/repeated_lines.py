@@ -77,12 +77,14 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
 
 
-def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", counts: tuple[str, str] = ("n_lines", "n_deleted")
+) -> DataFrame:
     """Keep the first copy of every repeated line run and delete the later ones.
 
     Returns the rows of ``docs`` with all their columns, the text cut, and two
-    more columns: n_lines (before the cut) and n_deleted; columns that already
-    have these names are replaced. Null texts stay null, with 0 lines; a text
+    more columns: the number of lines before the cut and of those deleted, named
+    by ``counts``; columns that already have these names are replaced. Null texts stay null, with 0 lines; a text
     that is one later copy becomes empty. Rows that repeat an id are one
     document and are cut alike. Rows with a null id stay as they are.
     """
@@ -94,8 +96,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     left = F.filter(lines, lambda _, n: ~F.exists(cuts["cuts"], lambda c: n.between(c["first_line"], c["last_line"])))
     size = F.coalesce(F.size(lines), F.lit(0))
     text = F.when(cuts["cuts"].isNotNull(), F.array_join(left, "\n")).otherwise(docs[text_col])
-    others = [docs[c] for c in docs.columns if c not in ("n_lines", "n_deleted", text_col)]
+    others = [docs[c] for c in docs.columns if c not in (*counts, text_col)]
     deleted = F.when(cuts["cuts"].isNotNull(), size - F.size(left)).otherwise(0)
     return docs.join(cuts, docs[id_col].cast("long") == cuts["doc_id"], "left").select(
-        *others, text.alias(text_col), size.alias("n_lines"), deleted.alias("n_deleted")
+        *others, text.alias(text_col), size.alias(counts[0]), deleted.alias(counts[1])
     )
