@@ -9,6 +9,7 @@ dictionary (few distinct tokens) or as deltas (ids that grow along the list).
 from __future__ import annotations
 
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 from itertools import accumulate
 from zlib import crc32
@@ -40,27 +41,31 @@ class WordIds(dict):
         self.tokenizer, self.model = tokenizer, tokenizer.model
         self.as_characters = ByteLevel(add_prefix_space=False, use_regex=False)
 
+    def merged(self, letters: str) -> bytes:
+        found = self.model.tokenize(letters if letters.isascii() else self.as_characters.pre_tokenize_str(letters)[0][0])
+        return array("I", [token.id for token in found]).tobytes()
+
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        letters = text.rstrip(_CLOSING)
-        if letters != text and letters and letters[-1].lower().isalpha():
-            ids = self[letters.encode()] + self[text[len(letters) :].encode()]
+        if word.isalpha() and word.islower():
+            # ASCII letters only, as most new words are.
+            ids = self.merged(word.decode())
         else:
-            lowered = text.lower()
-            if lowered.isalpha() and "Σ" not in text and unicodedata.is_normalized("NFC", text):
-                if lowered != text:
-                    ids = self[lowered.encode()]
-                else:
-                    found = self.model.tokenize(text if text.isascii() else self.as_characters.pre_tokenize_str(text)[0][0])
-                    ids = np.array([token.id for token in found], np.uint32).tobytes()
-            else:
-                ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+            ids = self.taken_apart(word.decode("utf-8", "replace"))
         if len(word) <= 64:
             if len(self) >= REMEMBERED:
                 self.clear()
             self[word] = ids
         return ids
 
+    def taken_apart(self, text: str) -> bytes:
+        letters = text.rstrip(_CLOSING)
+        if letters != text and letters and letters[-1].lower().isalpha():
+            return self[letters.encode()] + self[text[len(letters) :].encode()]
+        lowered = text.lower()
+        if lowered.isalpha() and "Σ" not in text and unicodedata.is_normalized("NFC", text):
+            return self.merged(text) if lowered == text else self[lowered.encode()]
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
 
 def text_encoder(tokenizer: Tokenizer, by_word: bool) -> Callable[[bytes], bytes]:
     """A function from a text to its ids, both as bytes."""
