@@ -201,10 +201,14 @@ def in_known_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     """
     place = docs.columns.index(text_col)
 
+    def surely_known(text: str | None) -> bool:
+        counts = ngram_counts(text) if model.languages else None
+        return counts is not None and bool(model.probabilities(counts).max() >= least_score)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [ngram_counts(text) if model.languages else None for text in batch.column(place).to_pylist()]
-            yield batch.filter(pa.array([counts is not None and bool(model.probabilities(counts).max() >= least_score) for counts in found], pa.bool_()))
+            # One text after another: the counts of a whole batch would take far more memory than its texts.
+            yield batch.filter(pa.array([surely_known(text.as_py()) for text in batch.column(place)], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 
