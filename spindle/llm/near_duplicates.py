@@ -13,8 +13,9 @@ and is missed with a probability of about 2 in 100,000.
 Pairs that meet are confirmed on their full sets. Groups of copies can be very
 large, so pairs within a group are not all listed: documents with equal sets
 are joined first; then each key links its members to one of them, over several
-rounds with other centres; and at last the members that are still apart are
-compared in blocks, component against component.
+rounds with other centres; then each group is linked to the one most like it,
+which at least halves the groups that belong together; and at last the members
+that are still apart are compared in blocks, component against component.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ COMPONENTS = CHUNKS * CHUNK_SIZE
 #: Pairs at 80 % have 48 equal components on average; 5 standard deviations less are still compared.
 LEAST_EQUAL = 32
 CENTRE_ROUNDS = 2
+#: Rounds in which each component is linked to its nearest; they end early without new links.
+NEAREST_ROUNDS = 4
 BLOCK = 256
 
 _MULTIPLIERS = mixed(np.arange(1, COMPONENTS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -109,6 +112,30 @@ def _sets(length: int):
     return run
 
 
+def _side(side: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's ids, components, component sizes and signatures."""
+    ids, own, members = (side.values.field(i).to_numpy() for i in range(3))
+    return ids, own, members, np.frombuffer(b"".join(side.values.field(3).to_pylist()), np.uint16).reshape(-1, COMPONENTS)
+
+
+def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From two blocks under a key: for each component, its pair of documents with another one that is most alike."""
+    for batch in batches:
+        found = [np.zeros((0, 4), np.int64)]
+        for left, right in zip(batch.column(0), batch.column(1)):
+            (ids, own, _, x), (other_ids, other, _, y) = _side(left), _side(right)
+            alike = np.stack([(y == row).sum(axis=1) for row in x])
+            alike[own[:, None] == other] = 0
+            for table, mine, mine_ids, their_ids in ((alike, own, ids, other_ids), (alike.T, other, other_ids, ids)):
+                best = table.argmax(axis=1)
+                rows = np.stack([mine, table[np.arange(len(table)), best], mine_ids, their_ids[best]], axis=1)
+                rows = rows[rows[:, 1] >= LEAST_EQUAL]
+                rows = rows[np.lexsort((rows[:, 3], rows[:, 2], -rows[:, 1], rows[:, 0]))]
+                found.append(rows[np.unique(rows[:, 0], return_index=True)[1]])
+        rows = np.concatenate(found)
+        yield pa.RecordBatch.from_arrays([pa.array(rows[:, i]) for i in range(4)], names=["own", "alike", "a", "b"])
+
+
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From two blocks under a key: which document may belong to which other component, by signature.
 
@@ -117,10 +144,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tries = [np.zeros((0, 3), np.int64)]
         for left, right in zip(batch.column(0), batch.column(1)):
-            (ids, own, members, x), (other_ids, other, other_members, y) = (
-                (*(side.values.field(i).to_numpy() for i in range(3)), np.frombuffer(b"".join(side.values.field(3).to_pylist()), np.uint16).reshape(-1, COMPONENTS))
-                for side in (left, right)
-            )
+            (ids, own, members, x), (other_ids, other, other_members, y) = _side(left), _side(right)
             for row in range(len(x)):
                 near = np.flatnonzero(((y == x[row]).sum(axis=1) >= LEAST_EQUAL) & (other != own[row]))
                 if not len(near):
@@ -188,13 +212,14 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_links(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The links between components that still meet under a key.
+def _component_links(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The components of linked documents."""
+    ids = groups.select("doc_id", "component_id")
+    return pairs.join(ids.toDF("a", "ca"), "a").join(ids.toDF("b", "cb"), "b").select("ca", "cb")
 
-    Blocks of a key's documents are compared by signature first. That gives
-    documents to try on other components, and each of those brings its sets
-    along once, not once for every pair.
-    """
+
+def _blocks_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of blocks of documents that meet under a key with several components."""
     sizes = groups.groupBy("component_id").agg(F.count("*").alias("members"))
     known = members.where("size > 2").join(groups.join(sizes, "component_id").drop("n"), "doc_id")
     apart = known.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low <> high")
@@ -203,8 +228,18 @@ def _remaining_links(members: DataFrame, groups: DataFrame, sets: DataFrame, per
         .groupBy("key", "block").agg(F.collect_list(F.struct("doc_id", "component_id", "members", "signature")).alias("side"))
     )
     left, right = (blocks.select("key", F.col("block").alias(x), F.col("side").alias(f"side_{x}")) for x in "lr")
+    return left.join(right, "key").where("l <= r").select("side_l", "side_r")
+
+
+def _remaining_links(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The links between components that still meet under a key.
+
+    Blocks of a key's documents are compared by signature first. That gives
+    documents to try on other components, and each of those brings its sets
+    along once, not once for every pair.
+    """
     tries = written(
-        left.join(right, "key").where("l <= r").select("side_l", "side_r")
+        _blocks_apart(members, groups)
         .mapInArrow(_meet, "doc_id long, own long, other long").distinct(),
         "tries",
     )
@@ -279,10 +314,18 @@ def near_duplicates(
             known.join(centres, "key").where((F.col("component_id") != F.col("c.component_id")) & like)
             .select(F.col("doc_id").alias("a"), F.col("c.doc_id").alias("b"))
         )
-        ids = groups.select("doc_id", "component_id")
-        groups = _merged(
-            groups, _confirmed(pairs, sets, percent).join(ids.toDF("a", "ca"), "a").join(ids.toDF("b", "cb"), "b").select("ca", "cb")
+        groups = _merged(groups, _component_links(_confirmed(pairs, sets, percent), groups))
+    for number in range(NEAREST_ROUNDS):
+        # Likely partners share many keys, so each round looks at other eighths of them.
+        some = members.where(F.pmod("key", F.lit(8)) == number)
+        nearest = (
+            _blocks_apart(some, groups).mapInArrow(_nearest, "own long, alike long, a long, b long")
+            .groupBy("own").agg(F.max(F.struct("alike", "a", "b")).alias("best")).select("best.a", "best.b")
         )
+        links = written(_component_links(_confirmed(nearest, sets, percent), groups), "nearest_links")
+        if links.isEmpty():
+            break
+        groups = _merged(groups, links)
     groups = _merged(groups, _remaining_links(members, groups, sets, percent))
     known = classes.select("digest", "doc_id").join(groups.select("doc_id", "component_id"), "doc_id", "left").select(
         "digest", F.coalesce("component_id", "doc_id").alias("component_id")
