@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from spindle.llm.whitening import whitened
 from spindle.session import run_dir
 
 PSEUDONYM_KEY = "SPINDLE_PSEUDONYM_KEY"
+#: Good documents that the quality sample's target model is learned from, at most.
+TARGET_DOCUMENTS = 20_000
 
 
 def merge_model() -> str:
@@ -42,8 +45,12 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents with personal numbers and dates replaced; the key is read from SPINDLE_PSEUDONYM_KEY."""
-    return pseudonymised(read_table(spark, data_dir, "documents"), os.environ.get(PSEUDONYM_KEY, "unset"))
+    """Documents with personal numbers and dates replaced.
+
+    The key is read from SPINDLE_PSEUDONYM_KEY. Without one, each run draws its
+    own: then nobody can undo the pseudonyms, but two runs don't agree on them.
+    """
+    return pseudonymised(read_table(spark, data_dir, "documents"), os.environ.get(PSEUDONYM_KEY) or secrets.token_hex(32))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +69,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents drawn for how much they read like those labelled as good."""
+    """Documents drawn for how much they read like those labelled as good.
+
+    The target's model is learned from up to ``TARGET_DOCUMENTS`` good ones, chosen by
+    a hash. Their ids are few enough to be sent to every task, so texts needn't move.
+    """
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return resampled(docs, docs.join(labels.where("quality = 1"), "doc_id", "left_semi"))
+    good = labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCUMENTS)
+    return resampled(docs, docs.join(F.broadcast(good), "doc_id", "left_semi"))
 
 
 def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from spindle.llm.text import id_and_text, run_hashes, word_hashes, words
 from spindle.operators.frequency import global_positions
 
 BUCKETS = 1 << 16
-#: A text's ratio is that of so many of its average n-grams; with plain sums, length would decide.
+#: N-grams that a text is weighed as, whatever its length.
 NOMINAL_LENGTH = 100
 #: The target's counts are topped up with so many n-grams per bucket, spread as in the raw texts.
 #: A bucket that a small target happens to lack then says little.
@@ -64,14 +64,19 @@ def log_gains(raw_counts: np.ndarray, target_counts: np.ndarray) -> np.ndarray:
 
 
 def resampled(
-    docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int | None = None, seed: int = 0
+    docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int | None = None, seed: int = 0,
+    nominal_length: int | None = NOMINAL_LENGTH,
 ) -> DataFrame:
     """Draw ``size`` texts from ``docs`` that read like ``target``.
 
-    Returns a row for each row of ``docs``: doc_id, log_ratio, position (1 for
-    the first one drawn) and kept (position up to ``size``). Without a size,
+    Returns a row for each row of ``docs``: doc_id, log_ratio (how much more
+    likely the text is under the target's model than under that of all texts),
+    weight, position (1 for the first one drawn) and kept (position up to
+    ``size``). The weight is the log ratio of ``nominal_length`` average n-grams
+    of the text: with the plain ratio, long texts would come first or last. It
+    is the log ratio itself if ``nominal_length`` is None. Without a size,
     as many are drawn as are not far less likely under the target than among
-    the raw texts (a log ratio above -5). The noise depends on the seed and the id only.
+    the raw texts (a weight above -5). The noise depends on the seed and the id only.
 
     Null, empty and blank texts have the ratio 0 and come last. With an
     empty target all ratios are 0; rows that repeat an id get
@@ -83,18 +88,20 @@ def resampled(
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [ngram_buckets(raw) for raw in batch.column(1).to_pylist()]
-            ratios = [NOMINAL_LENGTH * gains[b].mean() if len(b) else 0.0 for b in found]
+            ratios = [float(gains[b].sum()) for b in found]
+            weights = [nominal_length * ratio / len(b) if nominal_length and len(b) else ratio for ratio, b in zip(ratios, found)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ratios, pa.float64()), pa.array([len(b) > 0 for b in found])], names=["doc_id", "log_ratio", "worded"]
+                [batch.column(0), pa.array(ratios, pa.float64()), pa.array(weights, pa.float64()), pa.array([len(b) > 0 for b in found])],
+                names=["doc_id", "log_ratio", "weight", "worded"],
             )
 
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    weighed = texts.mapInArrow(weigh, "doc_id long, log_ratio double, worded boolean").withColumn(
-        "drawn", F.col("log_ratio") - F.log(-F.log(uniform))
+    weighed = texts.mapInArrow(weigh, "doc_id long, log_ratio double, weight double, worded boolean").withColumn(
+        "drawn", F.col("weight") - F.log(-F.log(uniform))
     )
     placed = global_positions(weighed, [F.desc("worded"), F.desc("drawn"), F.asc("doc_id")], "position")
     if size is None:
-        size = placed.where(F.col("worded") & (F.col("log_ratio") > LEAST_LOG_RATIO)).count()
+        size = placed.where(F.col("worded") & (F.col("weight") > LEAST_LOG_RATIO)).count()
     return placed.select(
-        "doc_id", "log_ratio", (F.col("position") + 1).alias("position"), (F.col("worded") & (F.col("position") < size)).alias("kept")
+        "doc_id", "log_ratio", "weight", (F.col("position") + 1).alias("position"), (F.col("worded") & (F.col("position") < size)).alias("kept")
     )
