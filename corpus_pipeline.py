@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.llm.contamination import contaminated_passages
+from spindle.llm.contamination import LEAST_WORDS, contaminated_passages
 from spindle.llm.language import in_known_language, train_language_model
 from spindle.llm.merge_dropout import encoded
 from spindle.llm.near_duplicates import near_duplicates
@@ -20,6 +20,11 @@ from spindle.llm.queries import merge_model
 from spindle.llm.repeated_lines import without_repeated_lines
 from spindle.llm.tables import read_table, written
 
+#: The share of a text that must be left after its repeated lines are cut.
+LEAST_LEFT = 0.2
+#: Short benchmark items that a larger share of the documents hold are everyday phrases.
+COMMON_SHARE = 0.001
+
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without letters and texts in no language that the documents' labels teach."""
@@ -27,11 +32,20 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def first_line_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut line runs that an earlier document has; documents of which nothing is left go."""
-    cut = without_repeated_lines(docs).where("n_deleted = 0 or text rlike '[^ \\t\\n]'")
+    """Cut line runs that an earlier document has.
+
+    Documents of which less than ``LEAST_LEFT`` remains were copies for the most
+    part: they go, as their remains would no longer be recognised as such. Null
+    texts and documents without an id stay as they are. Rows that repeat an id are
+    cut alike.
+    """
+    whole = docs.withColumn("_length", F.length("text"))
+    cut = without_repeated_lines(whole, counts=("_lines", "_deleted"))
+    left = (F.length("text") >= LEAST_LEFT * F.col("_length")) & F.col("text").rlike("[^ \\t\\n]")
+    kept = cut.where((F.col("_deleted") == 0) | left)
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,13 +55,22 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
-    found = contaminated_passages(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop documents that hold a passage of the benchmark.
+
+    An item of few words may be an everyday phrase. One that more than
+    ``COMMON_SHARE`` of the documents hold gives nothing away and is passed over.
+    Null texts hold nothing. Documents without an id can't be told apart and stay.
+    """
+    found = contaminated_passages(docs, read_table(spark, data_dir, "benchmark")).select("doc_id", "item_id", "item_words").distinct()
+    common = (
+        found.where(F.col("item_words") < LEAST_WORDS).groupBy("item_id").agg(F.count("doc_id").alias("n"))
+        .where(F.col("n") > max(1.0, COMMON_SHARE * docs.count()))
+    )
+    return docs.join(found.join(common, "item_id", "left_anti").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 
 def pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the documents as piece ids."""
+    """Encode the documents as piece ids; null texts give null, and each row that repeats an id its own row."""
     return encoded(docs, merge_model())
 
 
