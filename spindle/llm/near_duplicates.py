@@ -41,7 +41,7 @@ COMPONENTS = CHUNKS * CHUNK_SIZE
 LEAST_EQUAL = 32
 CENTRE_ROUNDS = 2
 #: Rounds in which each component is linked to its nearest; they end early without new links.
-NEAREST_ROUNDS = 4
+NEAREST_ROUNDS = 2
 BLOCK = 256
 
 _MULTIPLIERS = mixed(np.arange(1, COMPONENTS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -316,7 +316,7 @@ def near_duplicates(
         )
         groups = _merged(groups, _component_links(_confirmed(pairs, sets, percent), groups))
     for number in range(NEAREST_ROUNDS):
-        # Likely partners share many keys, so each round looks at other eighths of them.
+        # Likely partners share many keys, so each round looks at another eighth of them.
         some = members.where(F.pmod("key", F.lit(8)) == number)
         nearest = (
             _blocks_apart(some, groups).mapInArrow(_nearest, "own long, alike long, a long, b long")
