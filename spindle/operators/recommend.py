@@ -2,9 +2,10 @@
 
 The matrix of users and items is factorised by alternating least squares: every
 user and every item gets a short vector, and their product says how well the item
-suits the user. All items are tried for each user, in blocks: a block of users
-meets a block of items together with the choices that fall into both, and only
-the best few items per user leave it.
+suits the user. Items are tried in blocks, the most promising first: a block of
+users meets a block of items together with the choices that fall into both, and
+only the best few items per user leave it. Blocks that cannot hold a better item
+for a user are passed over.
 """
 
 from __future__ import annotations
@@ -15,16 +16,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spindle.operators.frequency import global_positions
 from spindle.operators.skew import heavy_keys, spread_join
-from spindle.session import reliable_checkpoint
+from spindle.session import reliable_checkpoint, run_dir
 
-#: Users and items in a block.
-BLOCK = 4096
+#: Items and users in a block.
+BLOCK, USERS = 4096, 512
+#: Blocks of items that are sent to all tasks at once, at most.
+MOST_BLOCKS = 64
 
 
 @dataclass(frozen=True)
@@ -51,38 +54,102 @@ def numbered_choices(pairs: DataFrame, user: str, item: str) -> Choices:
     return Choices(items, users, reliable_checkpoint(with_both.select("number", "position")))
 
 
-def _best_in_cells(k: int, popularity: float):
-    """The ``k`` best items of a block for each user of a block, without those the user has chosen."""
+def _best_of_block(k: int, popularity: float):
+    """The ``k`` best items of each block for each user, without those the user has chosen."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for users, items, chosen in zip(*(batch.column(i) for i in range(3))):
                 (numbers, u), (positions, v) = (
-                    (side.values.field(0).to_numpy(), np.stack(side.values.field(1).to_numpy(zero_copy_only=False))) for side in (users, items)
+                    (side.values.field(0).to_numpy(), np.stack(side.values.field(1).to_numpy(zero_copy_only=False)).astype(np.float64)) for side in (users, items)
                 )
-                order, share = np.argsort(positions), items.values.field(2).to_numpy()
-                positions, scores = positions[order], (u @ v[order].T).astype(np.float64) + popularity * share[order]
+                order, by_number = np.argsort(positions), np.argsort(numbers)
+                positions, v, share = positions[order], v[order], items.values.field(2).to_numpy()[order]
+                numbers, u = numbers[by_number], u[by_number]
+                who = what = np.zeros(0, np.int64)
                 if chosen.is_valid and len(chosen.values):
-                    row = {number: i for i, number in enumerate(numbers.tolist())}
-                    who = [row.get(n, -1) for n in chosen.values.field(0).to_pylist()]
-                    what = np.searchsorted(positions, chosen.values.field(1).to_numpy())
-                    here = np.array(who) >= 0
-                    scores[np.array(who)[here], what[here]] = -np.inf
-                # A stable sort gives ties to the more popular item.
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                score = np.take_along_axis(scores, best, axis=1)
-                open_ = np.isfinite(score)
+                    who, what = (chosen.values.field(i).to_numpy() for i in range(2))
+                    here = np.isin(who, numbers) & np.isin(what, positions)
+                    who, what = np.searchsorted(numbers, who[here]), np.searchsorted(positions, what[here])
+                scores = u @ v.T + popularity * share
+                scores[who, what] = -np.inf
+                open_ = np.isfinite(scores)
+                if scores.shape[1] > k:
+                    open_ &= scores >= np.partition(scores, -k, axis=1)[:, -k, None]
+                row, column = np.nonzero(open_)
+                # Ties go to the more popular item.
+                best = np.lexsort((column, -scores[row, column], row))
+                row, column = row[best], column[best]
+                kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+                row, column = row[kept], column[kept]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(numbers, best.shape[1]).reshape(best.shape)[open_], pa.int64()),
-                        pa.array(positions[best][open_], pa.int64()), pa.array(score[open_], pa.float64()),
-                    ],
+                    [pa.array(numbers[row], pa.int64()), pa.array(positions[column], pa.int64()), pa.array(scores[row, column], pa.float64())],
                     names=["number", "position", "score"],
                 )
 
     return run
 
 
+def _best_items(users: DataFrame, items: DataFrame, pairs: DataFrame, k: int, popularity: float) -> DataFrame:
+    """The ``k`` best open items of every user, as (number, position, score), without trying all items for all users.
+
+    ``users`` holds (id, features), ``items`` (id, features, share). No item of a block
+    scores more than the product of the user's length and the block's greatest
+    length, plus the block's greatest share. Blocks are tried from the highest such
+    bound down, a few at first and then more, and a user leaves as soon as the
+    ``k``-th best item found beats the bounds of all blocks that are left. Lengths are
+    taken after stretching the vectors so that users spread evenly in all directions
+    (and items the opposite way, which keeps their products): that makes bounds tight.
+    """
+    spark = users.sparkSession
+    folder, parts = run_dir(spark, "best_items"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    first = users.select(F.size("features")).first()
+    if first is None:
+        return spark.createDataFrame([], "number long, position long, score double")
+    each = [F.col("features")[i].cast("double") for i in range(first[0])]
+    products = users.agg(*(F.sum(a * b) for i, a in enumerate(each) for b in each[:i + 1])).first()
+    spread = np.zeros((len(each), len(each)))
+    spread[np.tril_indices(len(each))] = products
+    spread += np.tril(spread, -1).T
+    stretch = np.linalg.cholesky(spread + (1e-9 * np.trace(spread) + 1e-30) * np.eye(len(each)))
+
+    def length(matrix: np.ndarray) -> Column:
+        return F.sqrt(sum(F.pow(sum(float(x) * c for x, c in zip(row, each)), F.lit(2.0)) for row in matrix))
+
+    items = reliable_checkpoint(items.withColumn("block", F.floor(F.col("id") / BLOCK)))
+    users = reliable_checkpoint(users.withColumn("length", length(np.linalg.inv(stretch))))
+    typical = users.agg(F.avg("length")).first()[0] or 0.0
+    bounds = items.groupBy("block").agg(F.max(length(stretch.T)).alias("length"), F.max("share").alias("share")).collect()
+    bounds.sort(key=lambda b: (-(typical * b["length"] + popularity * b["share"]), b["block"]))
+    schema, tried, width, number = "number long, position long, score double", 0, 1, 0
+    while tried < len(bounds):
+        now, rest = [b["block"] for b in bounds[tried:tried + width]], bounds[tried + width:]
+        blocks = items.where(F.col("block").isin(now)).groupBy("block").agg(F.collect_list(F.struct("id", "features", "share")).alias("items"))
+        of = F.pmod(F.xxhash64(F.col("id").cast("long")), F.lit(users.count() // USERS + 1)).alias("of")
+        groups = users.groupBy(of).agg(F.collect_list(F.struct("id", "features")).alias("users"))
+        chosen = (
+            pairs.where(F.floor(F.col("position") / BLOCK).isin(now)).join(users.select(F.col("id").cast("long").alias("number"), of), "number")
+            .groupBy("of").agg(F.collect_list(F.struct("number", "position")).alias("chosen"))
+        )
+        # Few bytes make much work here, so the number of tasks is set and not left to the size.
+        dealt = groups.join(chosen, "of", "left").repartition(parts)
+        cells = dealt.crossJoin(F.broadcast(blocks)).select("users", "items", "chosen")
+        cells.mapInArrow(_best_of_block(k, popularity), schema).write.parquet(f"{folder}/round={number}")
+        if rest:
+            longest, largest = max(b["length"] for b in rest), max(b["share"] for b in rest)
+            found = spark.read.schema(schema).parquet(*(f"{folder}/round={i}" for i in range(number + 1)))
+            # The list of a user's k best scores is as short as the result itself.
+            least = found.groupBy("number").agg(F.sort_array(F.collect_list("score"), asc=False).alias("scores")).select(
+                F.col("number").cast("int").alias("id"), F.try_element_at("scores", F.lit(k)).alias("least")
+            )
+            beaten = F.col("least") > (F.col("length") * longest + popularity * largest) * (1 + 1e-6)
+            users = reliable_checkpoint(users.join(least, "id", "left").where(~F.coalesce(beaten, F.lit(False))).drop("least"))
+            if users.isEmpty():
+                break
+        tried, width, number = tried + width, min(2 * width, MOST_BLOCKS), number + 1
+    return spark.read.schema(schema).parquet(*(f"{folder}/round={i}" for i in range(number + 1 if tried < len(bounds) else number)))
+
+
 def recommended(choices: Choices, k: int, rank: int = 10, strength: float = 1.0, regularised: float = 0.1, popularity: float = 1.0,
                 seed: int = 1, only: DataFrame | None = None) -> DataFrame:
     """The ``k`` items that suit each user best among those not chosen yet, as (user, item, place, score).
@@ -101,25 +168,10 @@ def recommended(choices: Choices, k: int, rank: int = 10, strength: float = 1.0,
     model = learner.fit(choices.pairs.select(F.col("number").cast("int"), F.col("position").cast("int"), F.lit(1.0).alias("chosen")))
     asked = choices.users if only is None else choices.users.join(only.select("user").distinct(), "user", "left_semi")
 
-    def blocks(factors: DataFrame, block: str, side: str) -> DataFrame:
-        columns = [c for c in factors.columns if c != "id"]
-        return factors.groupBy(F.floor(F.col("id") / BLOCK).alias(block)).agg(F.collect_list(F.struct("id", *columns)).alias(side))
-
     wanted = model.userFactors.join(asked.select(F.col("number").cast("int").alias("id")), "id", "left_semi")
     everyone = max(1, choices.users.count())
     shares = choices.items.select(F.col("position").cast("int").alias("id"), (F.col("n") / everyone).alias("share"))
-    users, items = blocks(wanted, "ub", "users"), blocks(model.itemFactors.join(shares, "id"), "ib", "items")
-    chosen = (
-        choices.pairs.join(asked.select("number"), "number", "left_semi")
-        .groupBy(F.floor(F.col("number") / BLOCK).alias("ub"), F.floor(F.col("position") / BLOCK).alias("ib"))
-        .agg(F.collect_list(F.struct("number", "position")).alias("chosen"))
-    )
-    last = choices.items.agg(F.max("position")).first()[0] or 0
-    cells = (
-        users.withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(last // BLOCK))))
-        .join(items, "ib").join(chosen, ["ub", "ib"], "left").select("users", "items", "chosen")
-    )
-    best = cells.mapInArrow(_best_in_cells(k, popularity), "number long, position long, score double")
+    best = _best_items(wanted, model.itemFactors.join(shares, "id"), choices.pairs, k, popularity)
     order = Window.partitionBy("number").orderBy(F.desc("score"), "position")
     placed = best.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
     return placed.join(choices.users, "number").join(choices.items.drop("n"), "position").select("user", "item", "place", "score")

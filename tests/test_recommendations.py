@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,3 +63,25 @@ def test_no_ratings(spark):
     choices = numbered_choices(spark.createDataFrame([], "user long, item long"), "user", "item")
     assert choices.items.count() == choices.pairs.count() == 0
     assert choices.pairs.select(F.count("*")).first()[0] == 0
+
+
+def test_passing_over_blocks_finds_what_trying_all_items_finds(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "BLOCK", 8)
+    monkeypatch.setattr(recommend, "USERS", 16)
+    rng = np.random.default_rng(3)
+    users, items = rng.normal(size=(60, 4)), rng.normal(size=(100, 4)) / np.arange(1, 101)[:, None]
+    share = 1 / np.arange(1.0, 101)
+    chosen = {(u, int(i)) for u in range(60) for i in rng.integers(0, 30, 5)}
+    best = recommend._best_items(
+        spark.createDataFrame([(u, v.tolist()) for u, v in enumerate(users)], "id int, features array<float>"),
+        spark.createDataFrame([(i, v.tolist(), float(s)) for i, (v, s) in enumerate(zip(items, share))], "id int, features array<float>, share double"),
+        spark.createDataFrame(sorted(chosen), "number long, position long"), 5, 1.0,
+    ).collect()
+    scores = users.astype(np.float32).astype(float) @ items.astype(np.float32).astype(float).T + share
+    for user, item in chosen:
+        scores[user, item] = -np.inf
+    for user in range(60):
+        tried = sorted(((r.score, r.position) for r in best if r.number == user), reverse=True)[:5]
+        assert [p for _, p in tried] == np.argsort(-scores[user])[:5].tolist()
+    # Five from each of 13 blocks would be there if no block had been passed over.
+    assert len(best) < 60 * 5 * 13 / 2
