@@ -163,6 +163,7 @@ def recommended(choices: Choices, k: int, rank: int = 10, strength: float = 1.0,
     """
     learner = ALS(
         rank=rank, alpha=strength, regParam=regularised, seed=seed, implicitPrefs=True,
+        checkpointInterval=1,  # Each checkpoint lets go of the shuffle files before it; otherwise all rounds' files stay.
         userCol="number", itemCol="position", ratingCol="chosen",
     )
     model = learner.fit(choices.pairs.select(F.col("number").cast("int"), F.col("position").cast("int"), F.lit(1.0).alias("chosen")))

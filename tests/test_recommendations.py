@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -85,3 +87,27 @@ def test_passing_over_blocks_finds_what_trying_all_items_finds(spark, monkeypatc
         assert [p for _, p in tried] == np.argsort(-scores[user])[:5].tolist()
     # Five from each of 13 blocks would be there if no block had been passed over.
     assert len(best) < 60 * 5 * 13 / 2
+
+
+def test_learning_lets_go_of_old_shuffle_files(spark, monkeypatch):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    left, fit = [], recommend.ALS.fit
+
+    def shuffles():
+        return {f.split("_")[1] for d in disk.localDirsString() for _, _, names in os.walk(d) for f in names if f.startswith("shuffle_")}
+
+    def watched(learner, frame):
+        before = shuffles()
+        model = fit(learner, frame)
+        # Files are deleted in the background.
+        deadline = time.monotonic() + 20
+        while len(shuffles() - before) >= 15 and time.monotonic() < deadline:
+            time.sleep(0.2)
+        left.append(len(shuffles() - before))
+        return model
+
+    monkeypatch.setattr(recommend.ALS, "fit", watched)
+    choices = numbered_choices(spark.createDataFrame(_planted(), "user long, item long"), "user", "item")
+    recommended(choices, 10)
+    # Ten rounds of learning shuffle twenty times.
+    assert left[0] < 15
