@@ -53,7 +53,8 @@ def iceberg_cube(rows: DataFrame, dims: list[str], count: str, sums: list[str],
     Built from few dimensions to many. A group below the minimum has no larger
     subgroup, so rows take part in a finer grouping only while the coarser group
     they come from is large enough. Every set of dimensions is reached on one way:
-    dimensions are added in their order. Returns ``dims``, grouping_id (as in
+    dimensions are added in their order. The rows of each step are written once, in
+    compressed columns. Returns ``dims``, grouping_id (as in
     ``data_cube``), ``count`` and ``sums``, all added up. Null is a value like any other.
     """
     spark, totals = rows.sparkSession, [F.sum(c).alias(c) for c in (count, *sums)]
@@ -64,7 +65,9 @@ def iceberg_cube(rows: DataFrame, dims: list[str], count: str, sums: list[str],
     alive = cells.withColumn("inside", F.lit(0))
     for level in range(len(dims) + 1):
         key = F.xxhash64("inside", *(F.coalesce(F.xxhash64(g), F.lit(0)) for g in grouped))
-        alive = reliable_checkpoint(alive.withColumn("key", key))
+        alive = alive.withColumn("key", key)
+        alive.write.parquet(f"{folder}/rows={level}")
+        alive = spark.read.schema(alive.schema).parquet(f"{folder}/rows={level}")
         groups = alive.select("inside", "key", *grouped, count, *sums).groupBy("inside", "key", *dims).agg(*totals).where(F.col(count) >= least)
         path = f"{folder}/level={level}"
         groups.write.parquet(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from spindle.operators import cube
 from spindle.plans import books as b
 from spindle.plans import catalog as c
 from spindle.sources.delimited import multiset_difference_count, read_csv, write_csv
@@ -100,3 +101,12 @@ def test_loaded_views_are_typed(spark, small_dir):
     assert dict(spark.table("readers").dtypes)["age"] == "int"
     assert spark.sql("SELECT count(*) FROM ratings").first()[0] > 0
     assert spark.table("books").where(F.col("bookid").isNull()).count() == 0
+
+
+def test_iceberg_cube_keeps_only_its_cells_as_a_checkpoint(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(cube, "reliable_checkpoint", lambda df: kept.append(df.columns) or df.localCheckpoint())
+    rows = spark.createDataFrame([("x", i % 2, 1) for i in range(6)] + [(None, 5, 1)], "a string, b int, n long")
+    got = {tuple(r) for r in cube.iceberg_cube(rows, ["a", "b"], "n", [], 3).collect()}
+    assert got == {("x", 0, 0, 3), ("x", 1, 0, 3), ("x", None, 1, 6), (None, 0, 2, 3), (None, 1, 2, 3), (None, None, 3, 7)}
+    assert kept == [["a", "b", "n"]]
